@@ -18,8 +18,16 @@ from pyspark.sql.types import StructType
 
 from lakeloom.functions.timeutil import MICROS_PER_DAY, utc_day_number
 
-ROW_ID = F.coalesce(F.col("value.after.id"), F.col("value.before.id"))
-LOG_ORDER = F.struct(F.col("value.source.lsn"), F.col("offset"))
+
+
+def row_id() -> Column:
+    """The source row a change record belongs to: after-image id, else before-image id."""
+    return F.coalesce(F.col("value.after.id"), F.col("value.before.id"))
+
+
+def log_order() -> Column:
+    """Commit order of change records: source log position, then topic offset."""
+    return F.struct(F.col("value.source.lsn"), F.col("offset"))
 
 
 def latest_n_per_key(
@@ -101,12 +109,12 @@ def current_state(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     identical and change nothing.
     """
     winner = (
-        log.where(ROW_ID.isNotNull())
-        .groupBy(ROW_ID.alias("_row_id"))
+        log.where(row_id().isNotNull())
+        .groupBy(row_id().alias("_row_id"))
         .agg(
             F.max_by(
                 F.struct(F.col("value.op").alias("op"), F.col("value.after").alias("after")),
-                LOG_ORDER,
+                log_order(),
             ).alias("_w")
         )
     )
