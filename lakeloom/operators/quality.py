@@ -297,7 +297,9 @@ def check_completeness(df: DataFrame, table_name: str, columns: Sequence[str], m
     return run_scalar_checks(df, table_name, completeness_checks(columns, minimum))
 
 
-APPROX_RSD = 0.01
+# Relative standard error of the HyperLogLog++ sketch: 2% keeps a 5% bound more than three
+# deviations away while keeping the sketch small (4096 registers).
+APPROX_RSD = 0.02
 
 
 def approx_unique_checks(columns: Iterable[str], rate: float = 0.1) -> list[ScalarCheck]:
@@ -369,12 +371,13 @@ def _entropy_from_counts(counts: DataFrame, group: Sequence[str], count_col: str
     """Shannon entropy in nats per group from value counts: ln N - sum(c ln c) / N."""
     return counts.groupBy(*group).agg(
         F.sum(count_col).alias("_n"),
+        F.count(F.lit(1)).alias("_distinct"),
         F.sum(F.col(count_col) * F.ln(F.col(count_col))).alias("_s"),
-    ).select(*group, "_n", (F.ln(F.col("_n")) - F.col("_s") / F.col("_n")).alias("_h"))
+    ).select(*group, "_n", "_distinct", (F.ln(F.col("_n")) - F.col("_s") / F.col("_n")).alias("_h"))
 
 
-def entropies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Entropy of every listed column, counted in one shuffle over (column, value)."""
+def value_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, from one shuffle over (column, value): non-NULL rows, distinct values, entropy."""
     spark = df.sparkSession
     cells = df.select(
         F.inline(
@@ -384,7 +387,17 @@ def entropies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = cells.groupBy("_col", "_v").agg(F.count(F.lit(1)).alias("_c"))
     stats = _entropy_from_counts(counts, ["_col"])
     names = spark.createDataFrame([(c,) for c in columns], "_col string")
-    return names.join(stats, "_col", "left").select(F.col("_col").alias("column_name"), F.col("_h").alias("metric"))
+    return names.join(stats, "_col", "left").select(
+        F.col("_col").alias("column_name"),
+        F.col("_n").alias("present"),
+        F.col("_distinct").alias("distinct"),
+        F.col("_h").alias("entropy"),
+    )
+
+
+def entropies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Entropy (nats) of every listed column's non-NULL values."""
+    return value_statistics(df, columns).select("column_name", F.col("entropy").alias("metric"))
 
 
 def check_entropy(df: DataFrame, table_name: str, columns: Sequence[str], lo: float = 0.5, hi: float = 1.5) -> DataFrame:
@@ -478,17 +491,29 @@ def run_suite(
 ) -> DataFrame:
     """The default statistical suite on every column of one table.
 
-    Completeness, approximate uniqueness and range share one aggregate;
-    entropy of every column shares one shuffle; mutual information of every
-    unordered column pair (written ``a,b`` in schema order) shares another.
+    Completeness and range share one aggregate; entropy and the distinct
+    share of every column share one shuffle of value counts; mutual
+    information of every unordered column pair (written ``a,b`` in schema
+    order) shares another.
     """
     columns = [f.name for f in df.schema.fields]
-    scalar = (
-        completeness_checks(columns, completeness_minimum)
-        + approx_unique_checks(columns, unique_rate)
-        + range_checks(numeric_columns(df), *value_range)
-    )
-    parts = [run_scalar_checks(df, table_name, scalar), check_entropy(df, table_name, columns, *entropy_bounds)]
+    scalar = completeness_checks(columns, completeness_minimum) + range_checks(numeric_columns(df), *value_range)
+    # Entropy and the distinct share come from the same per-value counts; the
+    # share is exact, which is within any tolerance of an estimate.
+    values = value_statistics(df, columns)
+    share = F.try_divide(F.col("distinct").cast("double"), F.col("present").cast("double"))
+    parts = [
+        run_scalar_checks(df, table_name, scalar),
+        _metric_results(
+            values.select("column_name", F.col("entropy").alias("metric")),
+            table_name, "entropy", _status_between(*entropy_bounds),
+            {"min": entropy_bounds[0], "max": entropy_bounds[1]},
+        ),
+        _metric_results(
+            values.select("column_name", share.alias("metric")),
+            table_name, "approx_unique", _status_at_least(1.0 - unique_rate), {"rate": unique_rate},
+        ),
+    ]
     pairs = list(combinations(columns, 2))
     if pairs:
         parts.append(check_mutual_information(df, table_name, pairs, mi_minimum))
