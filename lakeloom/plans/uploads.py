@@ -95,3 +95,13 @@ def csv_upload_ingest(spark: SparkSession, tables_dir: str, target_root: str | N
 def read_loaded_table(spark: SparkSession, target_root: str, table_name: str) -> DataFrame:
     """One table written by ``csv_upload_ingest``."""
     return spark.read.parquet(target_root).where(F.col("table_name") == table_name)
+
+
+def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rejected upload file with the number of its first bad line."""
+    return rejected_uploads(spark, tables_dir)
+
+
+def format_rule_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of failing records per format rule across all accepted uploads."""
+    return ingest.validate_formats(_named_cells(spark, tables_dir), FORMAT_RULES)["rule_counts"]
