@@ -1,10 +1,12 @@
 """Incremental results kept up to date from a stream of landed change records.
 
-Both jobs rewrite a versioned result per micro-batch (see ``store``): the new
-version is computed from the previous committed version and the batch alone,
-so a batch replayed after a failure yields the same version, and the result
-after the last batch equals the batch computation over all records for any
-split into batches and any arrival order.
+Both jobs keep a bucketed, versioned result (see ``store``): each
+micro-batch merges its records into the buckets their keys hash to, reading
+only those buckets' previous versions, so the work per batch follows the
+batch, not the whole result.  A batch replayed after a failure rewrites the
+same versions, and the result after the last batch equals the batch
+computation over all records for any split into batches and any arrival
+order.
 """
 
 from __future__ import annotations
@@ -42,13 +44,16 @@ def merge_latest(previous: DataFrame | None, batch_rows: DataFrame, n: int = 3)
     )
 
 
+def latest_table(spark, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, key="user_id")
+
+
 def start_latest_payments(log: DataFrame, result_path: str, checkpoint: str, n: int = 3):
     """Keep each user's latest ``n`` payment records at ``result_path`` as records stream in."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, result_path)
-        previous_id = table.latest(before=batch_id)
-        previous = None if previous_id is None else table.read(previous_id)
-        table.write(merge_latest(previous, latest_payment_rows(batch), n), batch_id)
+        latest_table(batch.sparkSession, result_path).upsert(
+            latest_payment_rows(batch), batch_id, lambda prev, rows: merge_latest(prev, rows, n), LATEST_SCHEMA
+        )
 
     writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return run_until_caught_up(writer)
@@ -81,13 +86,14 @@ def merge_state(previous: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
     return latest.select("id", "_w.op", "_w.user_id", "_w.amount", "_w.lsn", "_w.offset")
 
 
+def state_table(spark, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, key="id")
+
+
 def start_payment_state(log: DataFrame, state_path: str, checkpoint: str):
     """Upsert and delete payments in the state at ``state_path`` as records stream in."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, state_path)
-        previous_id = table.latest(before=batch_id)
-        previous = None if previous_id is None else table.read(previous_id)
-        table.write(merge_state(previous, state_rows(batch)), batch_id)
+        state_table(batch.sparkSession, state_path).upsert(state_rows(batch), batch_id, merge_state, STATE_SCHEMA)
 
     writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     return run_until_caught_up(writer)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lakeloom.operators import cdc
 from lakeloom.sources.tables import stream_folder
 from lakeloom.streaming import capture, incremental, labels
-from lakeloom.streaming.store import VersionedTable
 from tests.support import normalized
 
 
@@ -46,19 +45,33 @@ def test_latest_payments_any_split_and_restart(spark, payments, tmp_path):
     incremental.start_latest_payments(stream_folder(spark, str(inbox), payments.schema, 1), result, checkpoint)
     _stage(spark, parts, str(inbox), 4)  # restart after more files arrived
     incremental.start_latest_payments(stream_folder(spark, str(inbox), payments.schema, 1), result, checkpoint)
-    got = VersionedTable(spark, result).read_latest(incremental.LATEST_SCHEMA)
+    got = incremental.latest_table(spark, result).read(incremental.LATEST_SCHEMA)
     expected = incremental.latest_payment_rows(cdc.latest_n_per_key(payments))
     key = ["user_id", "payment_id", "amount", "offset", "timestamp"]
     assert normalized(got.select(*key).collect()) == normalized(expected.select(*key).collect())
 
 
 def test_replayed_batch_leaves_result_unchanged(spark, payments, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "t"))
+    table = incremental.latest_table(spark, str(tmp_path / "t"))
     rows = incremental.latest_payment_rows(payments)
-    first = incremental.merge_latest(None, rows)
-    table.write(first, 0)
-    table.write(incremental.merge_latest(None, rows), 0)
-    assert table.latest() == 0 and table.read(0).exceptAll(first).count() == 0
+    first, second = rows.where("offset % 2 = 0"), rows.where("offset % 2 = 1")
+    table.upsert(first, 0, incremental.merge_latest, incremental.LATEST_SCHEMA)
+    table.upsert(second, 1, incremental.merge_latest, incremental.LATEST_SCHEMA)
+    before = normalized(table.read(incremental.LATEST_SCHEMA).collect())
+    table.upsert(second, 1, incremental.merge_latest, incremental.LATEST_SCHEMA)
+    after = normalized(table.read(incremental.LATEST_SCHEMA).collect())
+    assert table.latest() == 1 and before == after
+    assert after == normalized(incremental.merge_latest(None, rows).collect())
+
+
+def test_batch_rewrites_only_touched_buckets(spark, payments, tmp_path):
+    table = incremental.state_table(spark, str(tmp_path / "s"))
+    rows = incremental.state_rows(payments)
+    table.upsert(rows, 0, incremental.merge_state, incremental.STATE_SCHEMA)
+    one_id = rows.limit(1)
+    table.upsert(one_id, 1, incremental.merge_state, incremental.STATE_SCHEMA)
+    versions = spark.read.parquet(str(tmp_path / "s" / "commits")).where("batch_id = 1").count()
+    assert versions == 1
 
 
 def test_payment_state_any_order_matches_replay(spark, payments, tmp_path):
@@ -68,7 +81,7 @@ def test_payment_state_any_order_matches_replay(spark, payments, tmp_path):
     _stage(spark, parts, str(inbox), 5)
     state = str(tmp_path / "state")
     incremental.start_payment_state(stream_folder(spark, str(inbox), payments.schema, 1), state, str(tmp_path / "ck"))
-    live = incremental.live_payments(VersionedTable(spark, state).read_latest(incremental.STATE_SCHEMA))
+    live = incremental.live_payments(incremental.state_table(spark, state).read(incremental.STATE_SCHEMA))
     expected = cdc.current_state(payments, ("id", "user_id", "amount"))
     assert normalized(live.collect()) == normalized(expected.collect())
 
