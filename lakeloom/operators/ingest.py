@@ -239,10 +239,11 @@ def ingest_files(
 ) -> DataFrame:
     """Create each accepted file's table if absent and append its typed rows with a dense id.
 
-    Files are grouped by schema, and each group is written by one distributed
-    job, partitioned by table name under ``target_root``.  Ids run from 1 in
-    (file, line) order within each table, after the largest id already
-    stored there.  Returns one summary row per file.
+    All data records are numbered once, in (table, file, line) order, by
+    range partitioning; ids run from 1 within each table, after the largest
+    id already stored there.  Files are then grouped by schema and each group
+    is written by one distributed job, partitioned by table name under
+    ``target_root``.  Returns one summary row per file.
     """
     spark = names.sparkSession
     spec_rows = (
@@ -260,21 +261,28 @@ def ingest_files(
         signature = tuple((name, ctype) for _, _, name, ctype in specs)
         groups.setdefault(signature, []).append(file_name)
 
-    for signature, files in groups.items():
-        specs = by_file[files[0]]
-        rows = typed_tables(parsed["records"].where(F.col("file_name").isin(files)), specs)
-        ranked = with_position(rows, ["table_name", "file_name", "line_no"], name="_pos")
-        first = ranked.groupBy("table_name").agg(F.min("_pos").alias("_first"))
-        existing = _existing_max_ids(spark, target_root, [csvtext_table(f) for f in files])
-        with_ids = ranked.join(F.broadcast(first), "table_name").join(
-            F.broadcast(existing), "table_name", "left"
+    if groups:
+        data = parsed["records"].where(~F.col("is_header")).select(
+            "file_name", csvtext.table_name_from_file(F.col("file_name")).alias("table_name"), "line_no", "cells"
         )
-        out = with_ids.select(
-            "table_name",
-            (F.col("_pos") - F.col("_first") + 1 + F.coalesce(F.col("_max_id"), F.lit(0))).cast("bigint").alias("id"),
-            *[name for name, _ in signature],
+        ranked = with_position(data, ["table_name", "file_name", "line_no"], name="_pos")
+        first = ranked.groupBy("table_name").agg(F.min("_pos").alias("_first"))
+        existing = _existing_max_ids(spark, target_root, sorted({csvtext_table(f) for f in by_file}))
+        numbered = ranked.join(first, "table_name").join(existing, "table_name", "left").withColumn(
+            "id", (F.col("_pos") - F.col("_first") + 1 + F.coalesce(F.col("_max_id"), F.lit(0))).cast("bigint")
         )
-        out.write.mode("append").partitionBy("table_name").parquet(target_root)
+        for signature, files in groups.items():
+            specs = by_file[files[0]]
+            typed = [
+                csvtext.typed_value(F.col("cells")[pos - 1], ctype).alias(name) for _, pos, name, ctype in specs
+            ]
+            (
+                numbered.where(F.col("file_name").isin(files))
+                .select("table_name", "id", *typed)
+                .write.mode("append")
+                .partitionBy("table_name")
+                .parquet(target_root)
+            )
 
     summary = parsed["files"].select(
         "file_name",
@@ -299,6 +307,39 @@ def ingest_files(
     )
 
 
+def _file_name_of(uri):
+    """The last segment of a file URI, percent-decoded (a literal '+' stays '+')."""
+    segment = F.regexp_extract(uri, r"([^/]*)\z", 1)
+    return F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))
+
+
+def read_csv_lines(spark, path: str) -> DataFrame:
+    """CSV files under ``path`` as (file_name, line_no, line), numbered without reading a file whole.
+
+    Lines are read in parallel splits; a split's lines keep their order and
+    splits of one file are ordered by their start byte, so range-partitioned
+    positions over (file, split start, order in split) give the line numbers.
+    """
+    lines = spark.read.text(path).select(
+        _file_name_of(F.col("_metadata.file_path")).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_order"),
+        F.col("value").alias("line"),
+    )
+    numbered = with_position(lines, ["file_name", "_block", "_order"], name="_pos")
+    first = numbered.groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    return numbered.join(first, "file_name").select(
+        "file_name", (F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"), "line"
+    )
+
+
+def ingest_csv(spark, path: str, target_root: str) -> DataFrame:
+    """Whole load of the CSV files under ``path``: strict parse, names, types, typed tables."""
+    parsed = strict_parse(read_csv_lines(spark, path))
+    classified = classify_cells(data_cells(parsed["records"]))
+    return ingest_files(parsed, column_names(parsed["records"]), infer_types(classified, 1.0), target_root)
+
+
 def csvtext_table(file_name: str) -> str:
     """Python twin of ``table_name_from_file`` for driver-side bookkeeping of file names."""
     import re

@@ -38,23 +38,23 @@ def with_position(
     numbered = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id())
+        .withColumn("_rowid_pid", F.spark_partition_id())
+        .withColumn("_rowid_local", F.monotonically_increasing_id())
     ).checkpoint(eager=True)
     numbered = numbered.withColumn(
-        "_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), _LOCAL_BITS)
+        "_rowid_local", F.col("_rowid_local") - F.shiftleft(F.col("_rowid_pid").cast("bigint"), _LOCAL_BITS)
     )
     # One row per partition: a bounded table, safe to broadcast.
     offsets = (
-        numbered.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_start", F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
-        .select("_pid", "_start")
+        numbered.groupBy("_rowid_pid")
+        .agg(F.count(F.lit(1)).alias("_rowid_n"))
+        .withColumn("_rowid_start", F.sum("_rowid_n").over(Window.orderBy("_rowid_pid")) - F.col("_rowid_n"))
+        .select("_rowid_pid", "_rowid_start")
     )
     return (
-        numbered.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, F.col("_start") + F.col("_local") + F.lit(1))
-        .drop("_pid", "_local", "_start")
+        numbered.join(F.broadcast(offsets), "_rowid_pid")
+        .withColumn(name, F.col("_rowid_start") + F.col("_rowid_local") + F.lit(1))
+        .drop("_rowid_pid", "_rowid_local", "_rowid_start")
     )
 
 

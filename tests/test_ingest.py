@@ -192,3 +192,19 @@ def test_upload_load_writes_typed_tables(spark, tmp_path):
     ingest.ingest_files(parsed, ingest.column_names(parsed["records"]), ingest.infer_types(classified), str(tmp_path / "t"))
     again = spark.read.parquet(str(tmp_path / "t")).where("table_name = 'mydata1'")
     assert sorted(r["id"] for r in again.collect()) == [1, 2, 3, 4]
+
+
+def test_ingest_straight_from_csv_files(spark, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    # Made-up upload files; one has CRLF line ends.
+    (folder / "Sales 2024.csv").write_bytes(b"Order,Qty\r\n1,2\r\n2,3\r\n")
+    (folder / "notes.csv").write_text("a,b\n" + "\n".join(f"x{i},{i}" for i in range(500)) + "\n")
+    lines = ingest.read_csv_lines(spark, str(folder))
+    got = {(r["file_name"], r["line_no"]): r["line"] for r in lines.collect()}
+    assert got[("notes.csv", 1)] == "a,b" and got[("notes.csv", 501)] == "x499,499"
+    summary = {r["file_name"]: r for r in ingest.ingest_csv(spark, str(folder), str(tmp_path / "t")).collect()}
+    assert summary["Sales 2024.csv"]["columns"] == "id:BIGINT,_order:INT,qty:INT"
+    assert summary["notes.csv"]["rows_loaded"] == 500
+    notes = spark.read.parquet(str(tmp_path / "t")).where("table_name = 'notes'")
+    assert sorted(r["id"] for r in notes.collect()) == list(range(1, 501))
