@@ -26,7 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage or keep streaming state write below it, so that the
-    files survive the loss of any executor.
+    files survive the loss of any executor.  Where the session names no
+    checkpoint folder, a folder below the session's warehouse directory is
+    used: managed tables live there, so it is shared storage as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -35,20 +37,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_lakeloom_checkpoints"
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() use the configured shared folder."""
+    """Make DataFrame.checkpoint() use the shared folder, setting it only where it is unset."""
     root = checkpoint_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
