@@ -1,8 +1,6 @@
 """CSV ingestion: strict parsing, names, cell classes, types, dates and formats."""
 
-import csv
 import datetime as dt
-import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,46 +14,54 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
 
 
+def _split_line(text):
+    """Brute-force field splitter: None when a quote is misplaced or unbalanced."""
+    cells, i = [], 0
+    while True:
+        if i < len(text) and text[i] == '"':
+            value, i = "", i + 1
+            while True:
+                if i >= len(text):
+                    return None
+                if text[i] == '"':
+                    if i + 1 < len(text) and text[i + 1] == '"':
+                        value, i = value + '"', i + 2
+                        continue
+                    i += 1
+                    break
+                value, i = value + text[i], i + 1
+            if i < len(text) and text[i] != ",":
+                return None
+        else:
+            j = i
+            while j < len(text) and text[j] != ",":
+                if text[j] == '"':
+                    return None
+                j += 1
+            value, i = text[i:j], j
+        cells.append(value)
+        if i >= len(text):
+            return cells
+        i += 1
+
+
 def _python_parse(lines):
-    """Brute-force strict parse with the csv module, for comparison."""
+    """Strict parse of one file's (line_no, line) pairs, or None when the file is rejected."""
     records = []
     for line_no, line in sorted(lines):
         text = line[:-1] if line.endswith("\r") else line
         if text == "":
             continue
-        reader = csv.reader(io.StringIO(text), strict=True)
-        try:
-            cells = next(reader)
-        except csv.Error:
-            return None
-        if text.endswith(","):
-            cells = cells if cells and len(cells) > 0 else [""]
-        if any('"' in c for c in cells) and not all(
-            (f.startswith('"') and f.endswith('"')) or '"' not in f for f in _raw_fields(text)
-        ):
+        cells = _split_line(text)
+        if cells is None:
             return None
         records.append((line_no, cells))
-    header = len(records[0][1])
-    if any(len(c) != header for _, c in records):
+    if any(len(c) != len(records[0][1]) for _, c in records):
         return None
     return records
 
 
-def _raw_fields(text):
-    out, cur, quoted = [], "", False
-    for ch in text:
-        if ch == '"':
-            quoted = not quoted
-        if ch == "," and not quoted:
-            out.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    out.append(cur)
-    return out
-
-
-def test_strict_parse_matches_python_csv(spark, small_dir):
+def test_strict_parse_matches_brute_force(spark, small_dir):
     lines = spark.read.parquet(f"{small_dir}/upload_lines.parquet")
     parsed = ingest.strict_parse(lines)
     got = {}
