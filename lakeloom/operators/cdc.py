@@ -244,19 +244,30 @@ def landed_sla(
     ).withColumn("status", F.when(F.coalesce(passed, F.lit(False)), "pass").otherwise("fail"))
 
 
-def daily_count_anomalies(df: DataFrame, ts: str = "timestamp", z: float = 3.0, lookback_days: int = 7) -> DataFrame:
-    """Flag days whose row count departs from the preceding ``lookback_days`` dates.
+def daily_count_anomalies(
+    df: DataFrame,
+    ts: str = "timestamp",
+    z: float = 3.0,
+    lookback_days: int = 7,
+    metric: str | None = None,
+) -> DataFrame:
+    """Flag days whose row count (or summed ``metric``) departs from the preceding dates.
 
-    Counting per UTC day is a partial aggregate.  The trailing statistics run
+    Per UTC day the value is the row count, or the sum of ``metric`` when
+    given; a day is an anomaly when it lies more than ``z`` sample deviations
+    from the mean of the days among the ``lookback_days`` calendar days before
+    it.  Counting per day is a partial aggregate; the trailing statistics run
     over the daily series, one row per calendar day, which stays small however
     large the log grows.
     """
-    daily = df.groupBy(utc_day_number(F.col(ts)).alias("_day")).agg(F.count("*").alias("row_count"))
+    value = F.count("*") if metric is None else F.sum(metric)
+    daily = df.groupBy(utc_day_number(F.col(ts)).alias("_day")).agg(value.alias("row_count"))
     trailing = Window.orderBy("_day").rangeBetween(-lookback_days, -1)
+    out_type = "bigint" if metric is None else "double"
     return (
         daily.select(
             F.date_from_unix_date("_day").alias("day"),
-            F.col("row_count").cast("bigint").alias("row_count"),
+            F.col("row_count").cast(out_type).alias("row_count"),
             F.avg("row_count").over(trailing).alias("mean_prev"),
             F.stddev_samp("row_count").over(trailing).alias("sd_prev"),
         )

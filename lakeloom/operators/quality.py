@@ -488,13 +488,16 @@ def run_suite(
     entropy_bounds: tuple[float, float] = (0.5, 1.5),
     value_range: tuple[float, float] = (0, 100),
     mi_minimum: float = 0.1,
+    pairs: Sequence[tuple[str, str]] | None = None,
 ) -> DataFrame:
     """The default statistical suite on every column of one table.
 
     Completeness and range share one aggregate; entropy and the distinct
     share of every column share one shuffle of value counts; mutual
     information of every unordered column pair (written ``a,b`` in schema
-    order) shares another.
+    order) shares another.  Pairs grow with the square of the width, and each
+    pair adds a copy of every row to that shuffle; pass ``pairs`` to limit
+    mutual information to the pairs worth knowing on wide tables.
     """
     columns = [f.name for f in df.schema.fields]
     scalar = completeness_checks(columns, completeness_minimum) + range_checks(numeric_columns(df), *value_range)
@@ -514,7 +517,7 @@ def run_suite(
             table_name, "approx_unique", _status_at_least(1.0 - unique_rate), {"rate": unique_rate},
         ),
     ]
-    pairs = list(combinations(columns, 2))
+    pairs = list(combinations(columns, 2)) if pairs is None else list(pairs)
     if pairs:
         parts.append(check_mutual_information(df, table_name, pairs, mi_minimum))
     return _union(parts)

@@ -418,7 +418,8 @@ def quality_sweep(spark: SparkSession, tables_dir: str, target: str | None = Non
         "table_name", "check_name", "column_name", "status", "metric", "failures", "message", "attributes", "run_ts"
     )
     store_results(results, target)
-    return spark.read.parquet(target)
+    # The results table may hold earlier sweeps; return this run's rows.
+    return spark.read.parquet(target).where(F.col("run_ts") == utc_timestamp(run_ts))
 
 
 def custom_sql_check(spark: SparkSession, tables_dir: str) -> DataFrame:

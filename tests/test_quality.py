@@ -109,3 +109,31 @@ def test_drift_flags_planted_shift_and_not_stable_data(spark):
         out = {r["column_name"]: r["drifted"] for r in monitor.column_drift(
             df, F.col("ts"), {"v": F.col("v")}, {"k": F.col("k")}, as_of).collect()}
         assert out == {"v": expected, "k": expected}
+
+
+def test_daily_anomalies_flag_a_planted_spike(spark):
+    import datetime as dt
+
+    from lakeloom.operators.cdc import daily_count_anomalies
+
+    base = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    counts = [10, 11, 9, 10, 12, 10, 11, 60, 10]
+    rows = [(base + dt.timedelta(days=d), 1.0) for d, n in enumerate(counts) for _ in range(n)]
+    df = spark.createDataFrame(rows, "timestamp timestamp, v double")
+    flagged = {r["day"].day: r["anomaly"] for r in daily_count_anomalies(df).collect()}
+    assert flagged[8] is True and not any(v for d, v in flagged.items() if d != 8)
+    by_metric = {r["day"].day: r["row_count"] for r in daily_count_anomalies(df, metric="v").collect()}
+    assert by_metric[8] == 60.0
+
+
+def test_sweep_continues_past_a_failing_table(spark, letters):
+    from lakeloom.plans.checks import sweep_tables
+
+    def broken():
+        raise FileNotFoundError("no such table")
+
+    out = sweep_tables(spark, {"bad": broken, "good": lambda: letters}, "2024-04-01 00:00:00").collect()
+    bad = [r for r in out if r["table_name"] == "bad"]
+    assert len(bad) == 1 and bad[0]["check_name"] == "suite" and bad[0]["status"] == "error"
+    assert "no such table" in bad[0]["message"]
+    assert {r["table_name"] for r in out} == {"bad", "good"} and len(out) == 1 + 13
