@@ -90,12 +90,36 @@ def export_catalog(
     return export_relations(spark, relations, dest, schema_pattern, table_pattern, enabled)
 
 
-def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """True when two DataFrames hold the same rows as multisets, with the same columns."""
+def rows_fingerprint(df: DataFrame) -> tuple:
+    """An order-independent fingerprint of a multiset of rows: one aggregate, no shuffle.
+
+    The row count and two sums of independent 64-bit hashes of every row.
+    Each column is hashed together with a NULL marker, so rows that differ
+    only in where a NULL sits hash differently.
+    """
+    cols = []
+    for name in df.columns:
+        c = F.col(f"`{name}`")
+        cols.extend([c.isNull(), c])
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.sum(first), F.sum(second)).first()
+    return tuple(row)
+
+
+def same_rows(left: DataFrame, right: DataFrame, exact: bool = False) -> bool:
+    """True when two DataFrames hold the same rows as multisets, with the same columns.
+
+    By default the sides are compared by fingerprints (``rows_fingerprint``),
+    which scans each side once; ``exact=True`` compares with ``exceptAll``
+    both ways, which shuffles both sides.
+    """
     if [f.name for f in left.schema.fields] != [f.name for f in right.schema.fields]:
         return False
     if [f.dataType for f in left.schema.fields] != [f.dataType for f in right.schema.fields]:
         return False
+    if not exact:
+        return rows_fingerprint(left) == rows_fingerprint(right)
     diff = left.exceptAll(right).limit(1).union(right.exceptAll(left).limit(1))
     return diff.isEmpty()
 

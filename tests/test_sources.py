@@ -72,3 +72,13 @@ def test_jdbc_round_trip_and_refusals(spark):
     ):
         with pytest.raises(ValueError):
             bad()
+
+
+def test_fingerprints_tell_multisets_apart(spark):
+    a = spark.createDataFrame([(1, None), (None, 1), (2, 2), (2, 2)], "x int, y int")
+    swapped = spark.createDataFrame([(None, 1), (1, None), (2, 2), (2, 2)], "x int, y int")
+    nulls_moved = spark.createDataFrame([(1, None), (1, None), (2, 2), (2, 2)], "x int, y int")
+    fewer_copies = spark.createDataFrame([(1, None), (None, 1), (2, 2)], "x int, y int")
+    assert same_rows(a, swapped) and same_rows(a, swapped, exact=True)
+    for other in (nulls_moved, fewer_copies):
+        assert not same_rows(a, other) and not same_rows(a, other, exact=True)
