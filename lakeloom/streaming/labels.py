@@ -15,7 +15,10 @@ def pair_predictions(predictions: DataFrame, truth: DataFrame, max_delay: str =
     Watermarks on both event times plus the time bound let Spark drop join
     state once no later row can match, so state does not grow without end.
     Labels later than ``max_delay`` never pair; repeated and corrected labels
-    each pair; every model's prediction pairs on its own.
+    each pair; every model's prediction pairs on its own.  As in any
+    watermarked stream, a record that arrives more than ``lateness`` behind
+    the newest event time already seen is dropped; records arriving in
+    rough event-time order, as prediction and label streams do, all pair.
     """
     p = predictions.select(
         F.col("id").alias("_pid"), "model", F.col("ts").alias("prediction_ts"), "prediction"

@@ -128,3 +128,37 @@ def test_pruned_scan_reads_only_after_image_fields(spark, small_dir):
 
     plan = lakehouse.after_image_count(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:struct<after:struct<id:string>>>" in plan
+
+
+def test_hot_user_and_hot_id_against_brute_force(spark):
+    # Made-up log: user "hot" owns a third of the records and payment "p0" is updated over and over.
+    import random
+
+    rng = random.Random(5)
+    rows, expected_state = [], {}
+    for offset in range(3000):
+        if offset % 3 == 0:
+            pid, user = "p0", "hot"
+        else:
+            pid, user = f"p{offset}", f"u{offset % 50}"
+        op = "c" if pid not in expected_state else rng.choice(["u", "u", "d"])
+        after = None if op == "d" else (pid, user, offset % 97)
+        before = None if op == "c" else (pid, user, 1)
+        rows.append(change(offset, rng.randrange(0, 500), op, before, after, lsn=offset))
+        expected_state[pid] = None if op == "d" else after
+    from tests.builders import payment_log
+
+    log = payment_log(spark, rows)
+    state = {r["id"]: tuple(r) for r in cdc.current_state(log, ("id", "user_id", "amount")).collect()}
+    assert state == {k: v for k, v in expected_state.items() if v is not None}
+
+    def key(r):
+        return (r[3], r[2])  # timestamp, offset
+
+    by_user = {}
+    for r in rows:
+        user = r[1][1][1] if r[1][1] is not None else None
+        by_user.setdefault(user, []).append(r)
+    expected_top = {(u, r[2]) for u, rs in by_user.items() for r in sorted(rs, key=key, reverse=True)[:3]}
+    kept = cdc.latest_n_per_key(log).select(F.col("value.after.user_id").alias("u"), "offset").collect()
+    assert {(r["u"], r["offset"]) for r in kept} == expected_top

@@ -157,3 +157,53 @@ def test_label_pairs_respect_the_delay(spark, small_dir, tmp_path):
     expected = p.join(g, (F.col("p.id") == F.col("g.id")) & (F.col("g.ts") >= F.col("p.ts"))
                       & (F.col("g.ts") <= F.col("p.ts") + F.expr("INTERVAL 3 DAYS"))).count()
     assert pairs.count() == expected
+
+
+def _split_by_time(df, ts, folder, bounds):
+    """Write ``df`` as one file per time range (arrival in event-time order)."""
+    paths = []
+    edges = [None, *bounds, None]
+    for i in range(len(edges) - 1):
+        part = df
+        if edges[i] is not None:
+            part = part.where(F.col(ts) >= F.lit(edges[i]))
+        if edges[i + 1] is not None:
+            part = part.where(F.col(ts) < F.lit(edges[i + 1]))
+        path = os.path.join(folder, f"part{i:02d}")
+        part.coalesce(1).write.mode("overwrite").parquet(path)
+        paths.append(path)
+    return paths
+
+
+def test_label_pairs_across_batches_and_restart(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    preds = spark.read.parquet(f"{small_dir}/predictions.parquet")
+    truth = spark.read.parquet(f"{small_dir}/ground_truth.parquet")
+    bounds = [dt.datetime(2024, 3, 11, tzinfo=dt.timezone.utc), dt.datetime(2024, 3, 21, tzinfo=dt.timezone.utc)]
+    pred_parts = _split_by_time(preds, "ts", str(tmp_path / "ps"), bounds)
+    truth_parts = _split_by_time(truth, "ts", str(tmp_path / "ts"), bounds)
+    pin, tin = tmp_path / "pin", tmp_path / "tin"
+    pin.mkdir()
+    tin.mkdir()
+    dest, checkpoint = str(tmp_path / "pairs"), str(tmp_path / "ck")
+
+    def run():
+        labels.start_pairing(
+            stream_folder(spark, str(pin), preds.schema, 1), stream_folder(spark, str(tin), truth.schema, 1), dest, checkpoint
+        )
+
+    for upto in (1, 2):
+        _stage(spark, pred_parts, str(pin), upto)
+        _stage(spark, truth_parts, str(tin), upto)
+        run()
+    _stage(spark, pred_parts, str(pin), 3)
+    _stage(spark, truth_parts, str(tin), 3)
+    run()  # a restart after more files arrived
+    pairs = spark.read.parquet(dest)
+    p, g = preds.alias("p"), truth.alias("g")
+    expected = p.join(g, (F.col("p.id") == F.col("g.id")) & (F.col("g.ts") >= F.col("p.ts"))
+                      & (F.col("g.ts") <= F.col("p.ts") + F.expr("INTERVAL 3 DAYS"))).select(
+        F.col("p.id"), "p.model", F.col("p.ts").alias("prediction_ts"), "p.prediction",
+        F.col("g.ts").alias("label_ts"), "g.label")
+    assert normalized(pairs.collect()) == normalized(expected.collect())
