@@ -306,27 +306,24 @@ def relation_export(
 
 
 def lakehouse_build(spark: SparkSession, tables_dir: str, dest: str) -> dict[str, DataFrame]:
-    """Build the models, store them, test them and export every relation.
+    """Build the models, test them and export every relation.
 
     Returns ``{"pairs", "tests", "manifest"}``.  The two models are written
-    once to ``dest/models`` and everything downstream (tests, export) reads
-    the stored files, so the window and join run once.
+    once, straight to their export files, and the tests read those files, so
+    the window and the join run once and nothing is written twice.
     """
     relations = lakehouse_relations(spark, tables_dir)
-    stored: dict[tuple[str, str], DataFrame] = {}
-    for key in [("lakehouse", "latest_payments_per_user"), ("lakehouse", "user_latest_payments")]:
-        path = f"{dest.rstrip('/')}/models/{key[1]}"
-        relations[key].write.mode("overwrite").parquet(path)
-        stored[key] = spark.read.parquet(path)
-    stored[("lakehouse", "user_cdc")] = relations[("lakehouse", "user_cdc")]
-    stored[("lakehouse", "payment_cdc")] = relations[("lakehouse", "payment_cdc")]
-
+    export_dir = f"{dest.rstrip('/')}/export"
+    models = [("lakehouse", "latest_payments_per_user"), ("lakehouse", "user_latest_payments")]
+    model_manifest = export_relations(spark, {key: relations[key] for key in models}, export_dir)
+    stored = {key: spark.read.parquet(f"{export_dir}/{key[1]}.parquet") for key in models}
     latest = stored[("lakehouse", "latest_payments_per_user")]
     pairs = stored[("lakehouse", "user_latest_payments")]
     tests = quality.check_not_null(
         latest, "latest_payments_per_user", ["value.after.user_id", "value.after.amount"]
     ).unionByName(quality.check_not_null(pairs, "user_latest_payments", ["name", "amount"]))
-    manifest = export_relations(spark, stored, f"{dest.rstrip('/')}/export")
+    logs = {key: df for key, df in relations.items() if key not in models}
+    manifest = model_manifest.unionByName(export_relations(spark, logs, export_dir))
     return {"pairs": pairs, "tests": tests, "manifest": manifest}
 
 
