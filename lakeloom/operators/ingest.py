@@ -11,6 +11,7 @@ different cell count than its header.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -342,8 +343,6 @@ def ingest_csv(spark, path: str, target_root: str) -> DataFrame:
 
 def csvtext_table(file_name: str) -> str:
     """Python twin of ``table_name_from_file`` for driver-side bookkeeping of file names."""
-    import re
-
     stem = re.sub(r"\.[^.]*\Z", "", file_name)
     return re.sub(r"[^A-Za-z0-9]", "", stem).lower()
 

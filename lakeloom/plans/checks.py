@@ -7,8 +7,6 @@ state the exact results in plain SQL over the same tables.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -523,6 +521,3 @@ SELECT table_name, check_name, CAST(count(*) AS BIGINT) AS failing_runs, max(run
 FROM r GROUP BY 1, 2
 """
 
-
-def all_pairs(columns):
-    return list(combinations(columns, 2))

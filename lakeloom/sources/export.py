@@ -166,6 +166,3 @@ def copy_table(
         "table_name string, source_rows bigint, target_rows bigint",
     )
 
-
-def exported_files(manifest: DataFrame) -> DataFrame:
-    return manifest.where(F.col("exported"))

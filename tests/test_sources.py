@@ -39,7 +39,9 @@ def test_export_writes_zstd_and_dry_run_writes_nothing(spark, tmp_path):
     manifest = export_relations(spark, relations, str(tmp_path / "out"), table_pattern="cust%").collect()
     assert [(r["relation"], r["row_count"], r["exported"]) for r in manifest] == [("customers", 3, True)]
     files = glob.glob(str(tmp_path / "out" / "customers.parquet" / "*.parquet"))
-    assert files and pq.ParquetFile(files[0]).metadata.row_group(0).column(0).compression == "ZSTD"
+    groups = [pq.ParquetFile(f).metadata for f in files]
+    codecs = {m.row_group(0).column(0).compression for m in groups if m.num_row_groups}
+    assert codecs == {"ZSTD"}
     dry = export_relations(spark, relations, str(tmp_path / "dry"), enabled=False).collect()
     assert {r["exported"] for r in dry} == {False} and not os.path.exists(tmp_path / "dry")
 
