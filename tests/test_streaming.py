@@ -207,3 +207,19 @@ def test_label_pairs_across_batches_and_restart(spark, small_dir, tmp_path):
         F.col("p.id"), "p.model", F.col("p.ts").alias("prediction_ts"), "p.prediction",
         F.col("g.ts").alias("label_ts"), "g.label")
     assert normalized(pairs.collect()) == normalized(expected.collect())
+
+
+def test_kafka_shaped_rows_become_broker_records(spark):
+    import datetime as dt
+
+    from lakeloom.sources.broker import broker_records
+
+    # Made-up rows in the Kafka source's layout: binary key and value, a tombstone.
+    raw = spark.createDataFrame(
+        [("lake.public.payment", 0, 7, dt.datetime(2024, 3, 1), None, bytearray(b'{"op":"c"}')),
+         ("lake.public.payment", 0, 8, dt.datetime(2024, 3, 1), bytearray(b"k"), None)],
+        "topic string, partition int, offset long, timestamp timestamp, key binary, value binary",
+    )
+    rows = broker_records(raw).collect()
+    assert [(r["offset"], r["key"], r["value"]) for r in rows] == [(7, None, '{"op":"c"}'), (8, "k", None)]
+    assert capture.decode_records(broker_records(raw), capture.PAYMENT_ROW).where("reason IS NULL").count() == 1
