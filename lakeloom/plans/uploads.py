@@ -7,7 +7,6 @@ row per line of every uploaded CSV file).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeloom.operators import ingest
 from lakeloom.session import work_dir
@@ -93,8 +92,8 @@ def csv_upload_ingest(spark: SparkSession, tables_dir: str, target_root: str | N
 
 
 def read_loaded_table(spark: SparkSession, target_root: str, table_name: str) -> DataFrame:
-    """One table written by ``csv_upload_ingest``."""
-    return spark.read.parquet(target_root).where(F.col("table_name") == table_name)
+    """One table written by ``csv_upload_ingest`` (tables of other schemas share the root)."""
+    return spark.read.parquet(f"{target_root.rstrip('/')}/table_name={table_name}")
 
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
