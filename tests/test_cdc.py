@@ -162,3 +162,10 @@ def test_hot_user_and_hot_id_against_brute_force(spark):
     expected_top = {(u, r[2]) for u, rs in by_user.items() for r in sorted(rs, key=key, reverse=True)[:3]}
     kept = cdc.latest_n_per_key(log).select(F.col("value.after.user_id").alias("u"), "offset").collect()
     assert {(r["u"], r["offset"]) for r in kept} == expected_top
+
+
+def test_after_image_projection_reads_only_those_fields(spark, small_dir):
+    from lakeloom.plans import lakehouse
+
+    plan = lakehouse.payment_after_image(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<value:struct<after:struct<id:string,user_id:string,amount:int>>,offset:bigint" in plan

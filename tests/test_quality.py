@@ -137,3 +137,22 @@ def test_sweep_continues_past_a_failing_table(spark, letters):
     assert len(bad) == 1 and bad[0]["check_name"] == "suite" and bad[0]["status"] == "error"
     assert "no such table" in bad[0]["message"]
     assert {r["table_name"] for r in out} == {"bad", "good"} and len(out) == 1 + 13
+
+
+def test_clean_rows_drops_nulls_and_nans_and_exact_matches(spark):
+    df = spark.createDataFrame(
+        [(1, "coupon", 1.0), (2, "Coupon", 2.0), (3, None, 3.0), (4, "card", float("nan")), (5, "card", 5.0)],
+        "id int, method string, amount double",
+    )
+    assert sorted(r["id"] for r in profile.clean_rows(df, "method", "coupon").collect()) == [2, 5]
+
+
+def test_columns_exist_ignores_case(spark):
+    df = spark.createDataFrame([(1, "x")], "ID int, Status string")
+    rows = {r["column_name"]: (r["present"], r["status"]) for r in quality.check_columns_exist(df, ["id", "status", "amount"]).collect()}
+    assert rows == {"id": (True, "pass"), "status": (True, "pass"), "amount": (False, "fail")}
+
+
+def test_preview_takes_the_first_rows_in_order(spark):
+    df = spark.createDataFrame([(i, (i * 7) % 10) for i in range(10)], "id int, k int")
+    assert [r["id"] for r in profile.preview(df, ["k", "id"], 3).collect()] == [0, 3, 6]
