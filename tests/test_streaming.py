@@ -70,8 +70,11 @@ def test_batch_rewrites_only_touched_buckets(spark, payments, tmp_path):
     table.upsert(rows, 0, incremental.merge_state, incremental.STATE_SCHEMA)
     one_id = rows.limit(1)
     table.upsert(one_id, 1, incremental.merge_state, incremental.STATE_SCHEMA)
-    versions = spark.read.parquet(str(tmp_path / "s" / "commits")).where("batch_id = 1").count()
-    assert versions == 1
+    current = table.version_map()
+    assert sorted(current.values()).count(1) == 1 and len(current) == table.buckets
+    assert normalized(table.read(incremental.STATE_SCHEMA).collect()) == normalized(
+        incremental.merge_state(None, rows).collect()
+    )
 
 
 def test_payment_state_any_order_matches_replay(spark, payments, tmp_path):
