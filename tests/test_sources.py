@@ -84,3 +84,24 @@ def test_fingerprints_tell_multisets_apart(spark):
     assert same_rows(a, swapped) and same_rows(a, swapped, exact=True)
     for other in (nulls_moved, fewer_copies):
         assert not same_rows(a, other) and not same_rows(a, other, exact=True)
+
+
+def test_export_catalog_by_patterns(spark, tmp_path):
+    from lakeloom.sources.export import export_catalog
+
+    _customers(spark).createOrReplaceTempView("cust_view")
+    _customers(spark).limit(2).createOrReplaceTempView("other_view")
+    manifest = {r["relation"]: r for r in export_catalog(spark, str(tmp_path / "out"), table_pattern="cust%").collect()}
+    assert set(manifest) == {"cust_view"} and manifest["cust_view"]["row_count"] == 3
+    assert same_rows(spark.read.parquet(manifest["cust_view"]["target"]), _customers(spark))
+
+
+def test_strict_csv_read_fails_on_a_malformed_record(spark, tmp_path):
+    good = tmp_path / "good.csv"
+    good.write_text('a,b\n1,"x, y"\n2,z\n')
+    rows = csv_source.scan_csv_strict(spark, str(good)).collect()
+    assert [tuple(r) for r in rows] == [("1", "x, y"), ("2", "z")]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception):
+        csv_source.scan_csv_strict(spark, str(bad)).collect()
