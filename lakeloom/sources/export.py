@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from lakeloom.operators.profile import row_hashes
+
 MANIFEST_SCHEMA = StructType(
     [
         StructField("relation", StringType()),
@@ -97,12 +99,7 @@ def rows_fingerprint(df: DataFrame) -> tuple:
     Each column is hashed together with a NULL marker, so rows that differ
     only in where a NULL sits hash differently.
     """
-    cols = []
-    for name in df.columns:
-        c = F.col(f"`{name}`")
-        cols.extend([c.isNull(), c])
-    first = F.xxhash64(*cols).cast("decimal(38,0)")
-    second = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
+    first, second = (h.cast("decimal(38,0)") for h in row_hashes(df))
     row = df.agg(F.count(F.lit(1)), F.sum(first), F.sum(second)).first()
     return tuple(row)
 

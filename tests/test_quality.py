@@ -156,3 +156,9 @@ def test_columns_exist_ignores_case(spark):
 def test_preview_takes_the_first_rows_in_order(spark):
     df = spark.createDataFrame([(i, (i * 7) % 10) for i in range(10)], "id int, k int")
     assert [r["id"] for r in profile.preview(df, ["k", "id"], 3).collect()] == [0, 3, 6]
+
+
+def test_fingerprint_and_exact_duplicate_counts_agree(spark, small_dir):
+    for table in ("payment_cdc", "user_snapshots", "ground_truth"):
+        df = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        assert profile.duplicate_rows(df).first() == profile.duplicate_rows(df, exact=True).first()
