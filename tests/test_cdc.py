@@ -1,5 +1,6 @@
 """Change-log operators on hand-built logs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.operators import cdc
@@ -103,11 +104,13 @@ def test_snapshot_diff_replays_old_extract_into_new(spark):
     assert ops == [("a", "u"), ("c", "d"), ("d", "c"), ("e", "c")]
 
 
-def test_snapshot_diff_law_on_the_extract_table(spark, small_dir):
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_snapshot_diff_law_on_the_extract_table(spark, small_dir, odd_dir, scale):
     from lakeloom.plans import lakehouse
 
-    snaps = spark.read.parquet(f"{small_dir}/user_snapshots.parquet")
-    events = lakehouse.user_snapshot_diff(spark, small_dir).collect()
+    tables = small_dir if scale == "small" else odd_dir
+    snaps = spark.read.parquet(f"{tables}/user_snapshots.parquet")
+    events = lakehouse.user_snapshot_diff(spark, tables).collect()
     times = sorted({r["snapshot_ts"] for r in snaps.select("snapshot_ts").distinct().collect()})
     for old_ts, new_ts in zip(times, times[1:]):
         old = {tuple(r)[1:] for r in snaps.where(F.col("snapshot_ts") == old_ts).collect()}
