@@ -116,8 +116,8 @@ def test_contract_split_law(spark, small_dir, tmp_path):
     dest = str(tmp_path / "dest")
     capture.split_batch(records.where("topic = 'lake.public.payment'"), dest)
     capture.split_batch(records.where("topic = 'lake.public.payment'"), dest)  # a replayed batch
-    valid = spark.read.parquet(f"{dest}/valid")
-    dead = spark.read.parquet(f"{dest}/dead_letter")
+    valid = capture.read_valid(spark, dest)
+    dead = capture.read_dead_letters(spark, dest)
     distinct = records.where("topic = 'lake.public.payment'").select("partition", "offset").distinct().count()
     assert valid.count() + dead.count() == distinct
     assert valid.where("amount < 0").count() == 0
@@ -138,9 +138,9 @@ def test_contract_rules_on_made_up_records(spark, tmp_path):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, key string, value string")
     dest = str(tmp_path / "d")
     capture.split_batch(df, dest)
-    dead = {r["offset"]: list(r["failed_rules"]) for r in spark.read.parquet(f"{dest}/dead_letter").collect()}
+    dead = {r["offset"]: list(r["failed_rules"]) for r in capture.read_dead_letters(spark, dest).collect()}
     assert dead == {2: ["after_amount"], 3: ["after_amount"], 4: ["op"], 5: ["json"], 6: ["tombstone"]}
-    valid = {r["offset"]: (r["op"], r["id"], r["amount"]) for r in spark.read.parquet(f"{dest}/valid").collect()}
+    valid = {r["offset"]: (r["op"], r["id"], r["amount"]) for r in capture.read_valid(spark, dest).collect()}
     assert valid == {0: ("c", "p1", 5), 1: ("d", "p1", None)}
 
 
