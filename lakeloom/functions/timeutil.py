@@ -32,3 +32,13 @@ def utc_day_number(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(utc_day_number(ts))
+
+
+def shift_days(ts: Column, days: float) -> Column:
+    """A timestamp moved by an exact number of 24-hour days.
+
+    Interval arithmetic on timestamps follows the session time zone's
+    calendar (a day across a daylight-saving change lasts 23 or 25 hours);
+    this does not.
+    """
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(int(round(days * MICROS_PER_DAY))))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.functions.timeutil import utc_day_number
+from lakeloom.functions.timeutil import shift_days, utc_day_number
 
 
 
@@ -215,7 +215,7 @@ def landed_sla(
     min_completeness: float = 1.0,
 ) -> DataFrame:
     """Freshness, volume and completeness of one landed log at ``as_of``, in one aggregate."""
-    in_last_day = (F.col("timestamp") >= as_of - F.expr("INTERVAL 1 DAY")) & (
+    in_last_day = (F.col("timestamp") >= shift_days(as_of, -1)) & (
         F.col("timestamp") < as_of
     )
     not_delete = ~F.col("value.op").eqNullSafe("d")

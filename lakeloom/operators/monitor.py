@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.timeutil import utc_day_number
+from lakeloom.functions.timeutil import shift_days, utc_day_number
 
 NUMERIC_BINS = 10
 CURRENT = "current"
@@ -25,8 +25,8 @@ REFERENCE = "reference"
 
 def window_of(ts: Column, as_of: Column, reference_days: int = 7) -> Column:
     """``current``, ``reference`` or NULL for a timestamp relative to ``as_of``."""
-    day_start = as_of - F.expr("INTERVAL 1 DAY")
-    ref_start = day_start - F.expr(f"INTERVAL {reference_days} DAYS")
+    day_start = shift_days(as_of, -1)
+    ref_start = shift_days(as_of, -1 - reference_days)
     return F.when((ts >= day_start) & (ts < as_of), F.lit(CURRENT)).when(
         (ts >= ref_start) & (ts < day_start), F.lit(REFERENCE)
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.timeutil import utc_timestamp
+from lakeloom.functions.timeutil import shift_days, utc_timestamp
 from lakeloom.operators import quality
 from lakeloom.session import work_dir
 from lakeloom.sources.tables import read_table
@@ -453,7 +453,7 @@ def history_report(results: DataFrame, as_of: str = AS_OF, days: int = 7, limit:
     """
     at = utc_timestamp(as_of)
     recent = results.distinct().where(
-        (F.col("run_ts") >= at - F.expr(f"INTERVAL {days} DAYS")) & (F.col("run_ts") < at)
+        (F.col("run_ts") >= shift_days(at, -days)) & (F.col("run_ts") < at)
     )
     latest_first = Window.partitionBy("table_name", "check_name").orderBy(
         F.col("run_ts").desc(), F.col("status"), F.col("column_name"), F.col("message")
@@ -476,7 +476,7 @@ def alert_report(results: DataFrame, as_of: str = AS_OF, days: int = 1) -> DataF
     """Checks that failed or errored in the last ``days`` days, with their latest failure."""
     at = utc_timestamp(as_of)
     failing = results.distinct().where(
-        (F.col("run_ts") >= at - F.expr(f"INTERVAL {days} DAYS"))
+        (F.col("run_ts") >= shift_days(at, -days))
         & (F.col("run_ts") < at)
         & F.col("status").isin("fail", "error")
     )

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.functions.timeutil import MICROS_PER_DAY
 from lakeloom.streaming.store import run_until_caught_up
 
 
-def pair_predictions(predictions: DataFrame, truth: DataFrame, max_delay: str = "3 days",
+def pair_predictions(predictions: DataFrame, truth: DataFrame, max_delay_days: float = 3,
                      lateness: str = "3 days") -> DataFrame:
-    """Stream-stream inner join on id with label time in [prediction time, + ``max_delay``].
+    """Stream-stream inner join on id with label time in [prediction time, + ``max_delay_days``].
 
     Watermarks on both event times plus the time bound let Spark drop join
     state once no later row can match, so state does not grow without end.
-    Labels later than ``max_delay`` never pair; repeated and corrected labels
+    Labels later than ``max_delay_days`` (exact 24-hour days) never pair; repeated and corrected labels
     each pair; every model's prediction pairs on its own.  As in any
     watermarked stream, a record that arrives more than ``lateness`` behind
     the newest event time already seen is dropped; records arriving in
@@ -26,20 +27,25 @@ def pair_predictions(predictions: DataFrame, truth: DataFrame, max_delay: str =
     g = truth.select(F.col("id").alias("_gid"), F.col("ts").alias("label_ts"), "label").withWatermark(
         "label_ts", lateness
     )
+    # The interval bound (one calendar day looser than the delay, whatever the
+    # session time zone) is what Spark reads to drop state; the exact bound in
+    # microseconds decides which pairs are kept.
+    exact_delay = F.unix_micros(F.col("label_ts")) - F.unix_micros(F.col("prediction_ts"))
     condition = (
         (F.col("_pid") == F.col("_gid"))
         & (F.col("label_ts") >= F.col("prediction_ts"))
-        & (F.col("label_ts") <= F.col("prediction_ts") + F.expr(f"INTERVAL {max_delay}"))
+        & (F.col("label_ts") <= F.col("prediction_ts") + F.expr(f"INTERVAL {int(max_delay_days) + 1} DAYS"))
+        & (exact_delay <= F.lit(int(round(max_delay_days * MICROS_PER_DAY))))
     )
     return p.join(g, condition, "inner").select(
         F.col("_pid").alias("id"), "model", "prediction_ts", "prediction", "label_ts", "label"
     )
 
 
-def start_pairing(predictions: DataFrame, truth: DataFrame, dest: str, checkpoint: str, max_delay: str = "3 days"):
+def start_pairing(predictions: DataFrame, truth: DataFrame, dest: str, checkpoint: str, max_delay_days: float = 3):
     """Append prediction/label pairs to Parquet at ``dest`` (exactly once through the file sink log)."""
     writer = (
-        pair_predictions(predictions, truth, max_delay)
+        pair_predictions(predictions, truth, max_delay_days)
         .writeStream.format("parquet")
         .option("path", dest)
         .option("checkpointLocation", checkpoint)
