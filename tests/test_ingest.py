@@ -213,3 +213,17 @@ def test_ingest_straight_from_csv_files(spark, tmp_path):
     assert summary["notes.csv"]["rows_loaded"] == 500
     notes = spark.read.parquet(str(tmp_path / "t")).where("table_name = 'notes'")
     assert sorted(r["id"] for r in notes.collect()) == list(range(1, 501))
+
+
+def test_loaded_tables_of_different_schemas_read_back_apart(spark, tmp_path):
+    from lakeloom.plans.uploads import read_loaded_table
+
+    files = {"a.csv": ["x,y", "1,2021-03-04"], "b.csv": ["name", "Ann", "Bo"]}
+    parsed = ingest.strict_parse(_lines(spark, files))
+    classified = ingest.classify_cells(ingest.data_cells(parsed["records"]))
+    root = str(tmp_path / "t")
+    ingest.ingest_files(parsed, ingest.column_names(parsed["records"]), ingest.infer_types(classified), root)
+    a = read_loaded_table(spark, root, "a")
+    b = read_loaded_table(spark, root, "b")
+    assert a.columns == ["id", "x", "y"] and [tuple(r) for r in a.collect()] == [(1, 1, dt.date(2021, 3, 4))]
+    assert b.columns == ["id", "name"] and sorted(tuple(r) for r in b.collect()) == [(1, "Ann"), (2, "Bo")]
