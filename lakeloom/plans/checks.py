@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.timeutil import shift_days, utc_timestamp
+from lakeloom.functions.timeutil import shift_days, utc_date, utc_timestamp
 from lakeloom.operators import quality
 from lakeloom.session import work_dir
 from lakeloom.sources.tables import read_table
@@ -403,11 +403,22 @@ def sweep_tables(spark: SparkSession, tables: dict, run_ts: str) -> DataFrame:
 
 
 def store_results(results: DataFrame, target: str) -> DataFrame:
-    """Append check results to the results table at ``target``; returns what was appended."""
-    results.write.mode("append").parquet(target)
+    """Append check results to the results table at ``target``; returns what was appended.
+
+    The table is partitioned by the UTC date of ``run_ts``, so reports over
+    recent runs read only recent partitions however long the history grows.
+    """
+    results.withColumn("run_date", utc_date(F.col("run_ts"))).write.mode("append").partitionBy(
+        "run_date"
+    ).parquet(target)
     return results
 
 
+def read_results(spark: SparkSession, target: str) -> DataFrame:
+    """The results table written by ``store_results``, in its stored column order."""
+    return spark.read.parquet(target).drop("run_date")
+
+
 def quality_sweep(spark: SparkSession, tables_dir: str, target: str | None = None, run_ts: str = AS_OF) -> DataFrame:
     """Suite on every listed table, continuing past failures, appended to quality_check_results."""
     target = target or f"{work_dir(spark, 'quality_sweep')}/quality_check_results"
@@ -417,7 +428,11 @@ def quality_sweep(spark: SparkSession, tables_dir: str, target: str | None = Non
     )
     store_results(results, target)
     # The results table may hold earlier sweeps; return this run's rows.
-    return spark.read.parquet(target).where(F.col("run_ts") == utc_timestamp(run_ts))
+    stored = spark.read.parquet(target)
+    this_run = (F.col("run_date") == utc_date(utc_timestamp(run_ts))) & (F.col("run_ts") == utc_timestamp(run_ts))
+    return stored.where(this_run).select(
+        "table_name", "check_name", "column_name", "status", "metric", "failures", "message", "attributes", "run_ts"
+    )
 
 
 def custom_sql_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Quality checks, profiles and drift statistics on small made-up tables."""
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +163,14 @@ def test_fingerprint_and_exact_duplicate_counts_agree(spark, small_dir):
     for table in ("payment_cdc", "user_snapshots", "ground_truth"):
         df = spark.read.parquet(f"{small_dir}/{table}.parquet")
         assert profile.duplicate_rows(df).first() == profile.duplicate_rows(df, exact=True).first()
+
+
+def test_sweep_results_append_and_return_only_this_run(spark, letters, tmp_path):
+    from lakeloom.plans.checks import read_results, store_results, sweep_tables
+
+    target = str(tmp_path / "results")
+    for day in ("2024-03-31 00:00:00", "2024-04-01 00:00:00"):
+        store_results(sweep_tables(spark, {"t": lambda: letters}, day), target)
+    stored = read_results(spark, target)
+    assert stored.count() == 2 * 13 and "run_date" not in stored.columns
+    assert os.path.isdir(os.path.join(target, "run_date=2024-04-01"))
