@@ -84,6 +84,7 @@ UUID_RE = r"\A(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-
 
 
 def strip_carriage_return(line: Column) -> Column:
+    """A line without its trailing carriage return."""
     return F.regexp_replace(line, r"\r\z", "")
 
 

@@ -137,6 +137,7 @@ def snapshot_events(snapshots: DataFrame, fields: Sequence[str], ts: str = "snap
 
 
 def after_type(df: DataFrame, fields: Sequence[str]) -> StructType:
+    """The struct type of the row image made of ``fields`` of ``df``."""
     return StructType([df.schema[f] for f in fields])
 
 

@@ -110,6 +110,7 @@ def data_cells(records: DataFrame) -> DataFrame:
 
 
 def classify_cells(cells: DataFrame) -> DataFrame:
+    """Add each cell's type class (see ``csvtext.cell_class``)."""
     return cells.withColumn("type_class", csvtext.cell_class(F.col("cell")))
 
 
@@ -173,6 +174,7 @@ def null_literal_audit(cells: DataFrame) -> DataFrame:
 
 
 def named_cells(cells: DataFrame, names: DataFrame) -> DataFrame:
+    """Attach each cell's cleaned column name."""
     return cells.join(names, ["file_name", "position"])
 
 

@@ -52,6 +52,7 @@ def numeric_bin(value: Column, lo, hi, bins: int = NUMERIC_BINS) -> Column:
 
 
 def categorical_bin(value: Column) -> Column:
+    """Bin label of a categorical value: the value itself, NULL in its own bin."""
     return F.when(value.isNull(), F.lit("null")).otherwise(F.concat(F.lit("v:"), value.cast("string")))
 
 

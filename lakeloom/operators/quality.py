@@ -99,6 +99,7 @@ def run_scalar_checks(df: DataFrame, table_name: str, checks: Sequence[ScalarChe
 
 
 def not_null_checks(columns: Iterable[str]) -> list[ScalarCheck]:
+    """Not-null checks (failing rows) for ``columns``."""
     return [
         ScalarCheck("not_null", c, None, F.count_if(F.col(c).isNull()), _status_from_failures)
         for c in columns
@@ -111,6 +112,7 @@ def check_not_null(df: DataFrame, table_name: str, columns: Sequence[str]) -> Da
 
 
 def accepted_values_checks(accepted: Mapping[str, Sequence]) -> list[ScalarCheck]:
+    """Accepted-values checks (non-NULL rows outside the list) per column."""
     return [
         ScalarCheck(
             "accepted_values",
@@ -130,6 +132,7 @@ def check_accepted_values(df: DataFrame, table_name: str, accepted: Mapping[str,
 
 
 def range_checks(columns: Iterable[str], lo: float = 0, hi: float = 100) -> list[ScalarCheck]:
+    """Closed-range checks (non-NULL values outside ``[lo, hi]``) for ``columns``."""
     return [
         ScalarCheck(
             "range",
@@ -149,6 +152,7 @@ def check_range(df: DataFrame, table_name: str, columns: Sequence[str], lo: floa
 
 
 def regex_checks(patterns: Mapping[str, str]) -> list[ScalarCheck]:
+    """Whole-value pattern checks per column."""
     return [
         ScalarCheck(
             "regex",
@@ -172,6 +176,7 @@ def check_regex(df: DataFrame, table_name: str, patterns: Mapping[str, str]) ->
 
 
 def column_max_checks(bounds: Mapping[str, tuple[float, float]]) -> list[ScalarCheck]:
+    """Column-maximum checks against inclusive bounds."""
     return [
         ScalarCheck(
             "column_max",
@@ -279,6 +284,7 @@ def check_custom(failing_rows: DataFrame, check_name: str) -> DataFrame:
 
 
 def completeness_checks(columns: Iterable[str], minimum: float = 1.0) -> list[ScalarCheck]:
+    """Completeness checks (non-NULL share) for ``columns``."""
     return [
         ScalarCheck(
             "completeness",
@@ -303,6 +309,7 @@ APPROX_RSD = 0.02
 
 
 def approx_unique_checks(columns: Iterable[str], rate: float = 0.1) -> list[ScalarCheck]:
+    """Approximate distinct-share checks for ``columns``."""
     return [
         ScalarCheck(
             "approx_unique",
@@ -325,6 +332,7 @@ def check_approx_unique(df: DataFrame, table_name: str, columns: Sequence[str],
 
 
 def distinct_count_checks(columns: Iterable[str], lo: int = 1, hi: int = 10) -> list[ScalarCheck]:
+    """Exact distinct-count checks for ``columns``."""
     return [
         ScalarCheck(
             "distinct_count",
@@ -344,6 +352,7 @@ def check_distinct_count(df: DataFrame, table_name: str, columns: Sequence[str],
 
 
 def correlation_checks(pairs: Iterable[tuple[str, str]], minimum: float = 0.1) -> list[ScalarCheck]:
+    """Pearson correlation checks for column pairs."""
     checks = []
     for a, b in pairs:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
@@ -477,6 +486,7 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns of ``df``."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 

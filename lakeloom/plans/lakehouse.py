@@ -24,10 +24,12 @@ AS_OF = "2024-04-01 00:00:00"
 
 
 def payment_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed payment change log."""
     return read_table(spark, tables_dir, "payment_cdc")
 
 
 def user_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed user change log."""
     return read_table(spark, tables_dir, "user_cdc")
 
 

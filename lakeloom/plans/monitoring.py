@@ -17,6 +17,7 @@ AS_OF = "2024-04-01 00:00:00"
 
 
 def payment_column_drift(payments: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Drift of payment amount and change kind in a payment log."""
     return monitor.column_drift(
         payments,
         F.col("timestamp"),

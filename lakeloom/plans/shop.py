@@ -30,6 +30,7 @@ def read_seed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def staged(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three staging relations over the seeds."""
     return {
         "stg_customers": marts.stage_customers(read_seed(spark, tables_dir, "raw_customers")),
         "stg_orders": marts.stage_orders(read_seed(spark, tables_dir, "raw_orders")),
@@ -201,6 +202,7 @@ def shop_tests(relations: dict[str, DataFrame]) -> DataFrame:
 
 
 def shop_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Staging relations plus the customers and orders marts."""
     s = staged(spark, tables_dir)
     return {
         **s,

@@ -25,6 +25,7 @@ FORMAT_RULES = {
 
 
 def parsed_uploads(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The strict parse of ``upload_lines`` (see ``ingest.strict_parse``)."""
     return ingest.strict_parse(read_table(spark, tables_dir, "upload_lines"))
 
 

@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
+    """Set the session settings in ``RECOMMENDED_CONF``."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
 

@@ -35,6 +35,7 @@ def like_to_regex(pattern: str) -> str:
 
 
 def like(value: str, pattern: str) -> bool:
+    """True when ``value`` matches the SQL LIKE ``pattern``."""
     return re.fullmatch(like_to_regex(pattern), value, flags=re.DOTALL) is not None
 
 

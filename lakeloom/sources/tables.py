@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where the table ``name`` of ``base_dir`` is stored."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

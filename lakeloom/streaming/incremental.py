@@ -45,6 +45,7 @@ def merge_latest(previous: DataFrame | None, batch_rows: DataFrame, n: int = 3)
 
 
 def latest_table(spark, path: str) -> VersionedTable:
+    """The bucketed store of latest payments, keyed by user."""
     return VersionedTable(spark, path, key="user_id")
 
 
@@ -87,6 +88,7 @@ def merge_state(previous: DataFrame | None, batch_rows: DataFrame) -> DataFrame:
 
 
 def state_table(spark, path: str) -> VersionedTable:
+    """The bucketed store of payment state, keyed by payment id."""
     return VersionedTable(spark, path, key="id")
 
 
