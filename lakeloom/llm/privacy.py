@@ -88,7 +88,7 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, threshold: float, suppor
     pairs = near.groupBy("value", "term").agg(F.count_distinct("context").alias("together")).filter(F.col("together") >= support)
     values = near.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    frequency = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    frequency = words.groupBy("term").agg(F.count("*").alias("n_term"))  # combined before the join and the shuffle
     found = pairs.join(values, "value").join(frequency, "term")
     # A term can be near a value more often than it has documents when one document repeats it.
     n_term = F.greatest("n_term", "together")
