@@ -29,12 +29,17 @@ from lakeloom.session import ensure_checkpoint_dir, work_dir
 LONG_LIST = 500  # sets in a list from which on it is left out where possible
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes that are sent to every executor; beyond that they are shuffled
 _SKETCH = 1024  # bits
+_FINE_SKETCH = 16_384  # bits, for sets that fill the short sketch
+_FINE_FROM = 1000  # shingles
 
 
-def _sketch(values: np.ndarray) -> bytes:
-    """For each of 1024 buckets, whether it gets an odd number of shingles."""
-    odd = np.bincount((mix(values) & np.uint64(_SKETCH - 1)).astype(np.int64), minlength=_SKETCH) & 1
-    return np.packbits(odd.astype(np.uint8)).tobytes()
+def _sketch(values: np.ndarray, bits: int = _SKETCH) -> np.ndarray:
+    """For each of a number of buckets, whether it gets an odd number of shingles, packed into 64-bit words.
+
+    Sketches of two sets differ in no more bits than the sets do in shingles.
+    """
+    odd = np.bincount((mix(values) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _signed(values: np.ndarray) -> pa.Array:
@@ -56,18 +61,19 @@ def set_table(texts: DataFrame, width: int, prefix_share: float, spare_share: fl
                     pa.array([len(s) for s in sets], pa.int32()),
                     _signed(np.array([mix(s).sum() for s in sets], dtype=np.uint64)),
                     pa.array(first, pa.list_(pa.int64())),
-                    pa.array([_sketch(s) for s in sets], pa.binary()),
+                    pa.array([_sketch(s).tobytes() for s in sets], pa.binary()),
+                    pa.array([_sketch(s, _FINE_SKETCH) if len(s) >= _FINE_FROM else None for s in sets], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "n", "key", "first", "sketch"])
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "n", "key", "first", "sketch", "fine"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {kind}, text_hash long, n int, key long, first array<long>, sketch binary")
+    return texts.mapInArrow(describe, f"id {kind}, text_hash long, n int, key long, first array<long>, sketch binary, fine array<long>")
 
 
 def _index_lists(sets: DataFrame, prefix_share: float, folder: str) -> DataFrame:
     """Rows (token, key, n, place, sketch) of all lists that hold two sets or more."""
     spark = sets.sparkSession
-    entries = sets.select("key", "n", F.posexplode("first").alias("place", "token"))
+    entries = sets.select("key", F.posexplode("first").alias("place", "token"))
     counts = entries.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
     entries.join(counts, "token").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
@@ -78,7 +84,7 @@ def _index_lists(sets: DataFrame, prefix_share: float, folder: str) -> DataFrame
     spare = sets.select("key", F.floor(size * (1 - prefix_share)).alias("spare"))
     crowded = long.groupBy("key").agg(F.count("*").alias("long")).join(spare, "key").filter("long >= spare").select("key")
     kept = short.unionByName(long.join(crowded, "key", "left_semi"))
-    return kept.join(sets.select("key", "sketch"), "key").select("token", "key", "n", "place", "sketch")
+    return kept.join(sets.select("key", "n", "sketch"), "key").select("token", "key", "n", "place", "sketch")
 
 
 def _root(parent: dict[int, int], x: int) -> int:
@@ -157,10 +163,23 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _may_be_similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs with column ``possible``: false where the fine sketches differ in too many bits."""
+    left, right = (sets.select(F.col("key").alias(c), F.col("n").alias(f"n_{c}"), F.col("fine").alias(f"fine_{c}")) for c in "ab")
+    total = F.col("n_a") + F.col("n_b")
+    differing = F.aggregate(
+        F.zip_with("fine_a", "fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda seen, x: seen + x
+    )
+    possible = differing <= total - 2 * F.ceil(total * (threshold / (1 + threshold)) - 1e-9)
+    return pairs.join(left, "a").join(right, "b").select("a", "b", F.coalesce(possible, F.lit(True)).alias("possible"))
+
+
 def _checked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """The pairs with column ``similar``, from the whole sets of their texts."""
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = sets.join(keys, "key", "left_semi").select("text_hash").distinct().checkpoint()
+    pairs = _may_be_similar(pairs, sets, threshold).checkpoint()
+    open_pairs = pairs.filter("possible").select("a", "b")
+    keys = open_pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = sets.select("key", "text_hash").join(keys, "key", "left_semi").select("text_hash").distinct().checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted.hint("shuffle_hash")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,13 +190,16 @@ def _checked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, th
                 whole = pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([key, whole], names=["key", "whole"])
 
-    whole = texts.join(wanted, "text_hash", "left_semi").dropDuplicates(["text_hash"]).select("text")
+    whole = texts.join(wanted, "text_hash", "left_semi").select("text")
     whole = whole.mapInArrow(describe, "key long, whole array<long>").dropDuplicates(["key"])
     left, right = (whole.select(F.col("key").alias(c), F.col("whole").alias(f"set_{c}")) for c in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("sum"))
+    total = (F.size("set_a") + F.size("set_b")).alias("total")
+    both = open_pairs.join(left, "a").join(right, "b").select("a", "b", shared.alias("shared"), total)
     # Compared in whole numbers: a threshold of 0.9 means 1000 * shared >= 900 * union.
-    return both.select("a", "b", (1000 * F.col("shared") >= round(1000 * threshold) * (F.col("sum") - F.col("shared"))).alias("similar"))
+    similar = 1000 * F.col("shared") >= round(1000 * threshold) * (F.col("total") - F.col("shared"))
+    refuted = pairs.filter("NOT possible").select("a", "b", F.lit(False).alias("similar"))
+    return both.select("a", "b", similar.alias("similar")).unionAll(refuted)
 
 
 def link_similar(
