@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES_KEPT = 1 << 19  # encoded pieces remembered by a worker before it starts afresh
+PIECES_KEPT = 1 << 18  # encoded pieces remembered by a worker before it starts afresh
 LONG_PIECE = 64  # longer pieces are encoded each time
 
 
@@ -58,7 +58,7 @@ class BytePairEncoder(dict):
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.shorter = {rank: self._next_shorter(self.tokens[rank]) for rank in self.automaton.values()}
-        self.compatible = lru_cache(maxsize=1 << 20)(self._compatible)
+        self.compatible = lru_cache(maxsize=1 << 18)(self._compatible)
 
     def _last_two(self, token: bytes, rank: int) -> tuple[int, ...] | None:
         """The two tokens whose merge yields this one; itself for a single byte; None if merging ends elsewhere."""
