@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions import csvtext
 from lakeloom.operators.rowid import with_position
+from lakeloom.sources.tables import read_if_stored
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -351,12 +352,7 @@ def csvtext_table(file_name: str) -> str:
 
 def _existing_max_ids(spark, target_root: str, tables: Sequence[str]) -> DataFrame:
     """Largest stored id of each target table that already exists (none when the root is new)."""
-    try:
-        stored = spark.read.parquet(target_root)
-        return (
-            stored.where(F.col("table_name").isin(*tables))
-            .groupBy("table_name")
-            .agg(F.max("id").alias("_max_id"))
-        )
-    except Exception:
+    stored = read_if_stored(spark, target_root)
+    if stored is None:
         return spark.createDataFrame([], "table_name string, _max_id bigint")
+    return stored.where(F.col("table_name").isin(*tables)).groupBy("table_name").agg(F.max("id").alias("_max_id"))

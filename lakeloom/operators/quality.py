@@ -444,7 +444,8 @@ def mutual_informations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> Data
         joint.groupBy("_pair", "_y").agg(F.sum("_c").alias("_c")), ["_pair"]
     ).select("_pair", F.col("_h").alias("_hy"))
     names = spark.createDataFrame([(label,) for label in labels], "_pair string")
-    mi = F.greatest(F.lit(0.0), F.col("_hx") + F.col("_hy") - F.col("_hxy"))
+    shared = F.col("_hx") + F.col("_hy") - F.col("_hxy")
+    mi = F.when(shared.isNotNull(), F.greatest(F.lit(0.0), shared))  # NULL where no row has both values
     return (
         names.join(h_xy, "_pair", "left")
         .join(h_x, "_pair", "left")

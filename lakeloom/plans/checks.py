@@ -397,7 +397,7 @@ def sweep_tables(spark: SparkSession, tables: dict, run_ts: str) -> DataFrame:
             suite = quality.run_suite(df, name)
             suite.schema  # analysis errors surface here, per table
         except Exception as exc:
-            suite = quality.suite_error(spark, name, f"{type(exc).__name__}: {exc}"[:1000])
+            suite = quality.suite_error(spark, name, f"{type(exc).__name__}: {exc}")
         parts.append(suite)
     return _union(parts).withColumn("run_ts", utc_timestamp(run_ts))
 
@@ -419,14 +419,26 @@ def read_results(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("run_date")
 
 
+def store_sweep(spark: SparkSession, tables: dict, run_ts: str, target: str) -> None:
+    """Run the suite table by table and append the results to ``target``.
+
+    A table that cannot be read or checked adds one error row with the whole
+    message; the other tables' results are stored all the same.
+    """
+    columns = ["table_name", "check_name", "column_name", "status", "metric", "failures", "message", "attributes", "run_ts"]
+    for name, load in tables.items():
+        try:
+            store_results(sweep_tables(spark, {name: load}, run_ts).select(*columns), target)
+        except Exception as exc:
+            failed = quality.suite_error(spark, name, f"{type(exc).__name__}: {exc}")
+            store_results(failed.withColumn("run_ts", utc_timestamp(run_ts)).select(*columns), target)
+
+
 def quality_sweep(spark: SparkSession, tables_dir: str, target: str | None = None, run_ts: str = AS_OF) -> DataFrame:
     """Suite on every listed table, continuing past failures, appended to quality_check_results."""
     target = target or f"{work_dir(spark, 'quality_sweep')}/quality_check_results"
     loaders = {t: (lambda t=t: read_table(spark, tables_dir, t)) for t in SWEEP_TABLES}
-    results = sweep_tables(spark, loaders, run_ts).select(
-        "table_name", "check_name", "column_name", "status", "metric", "failures", "message", "attributes", "run_ts"
-    )
-    store_results(results, target)
+    store_sweep(spark, loaders, run_ts, target)
     # The results table may hold earlier sweeps; return this run's rows.
     stored = spark.read.parquet(target)
     this_run = (F.col("run_date") == utc_date(utc_timestamp(run_ts))) & (F.col("run_ts") == utc_timestamp(run_ts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,6 +16,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None if nothing has been stored there yet.
+
+    Only a missing path, or a folder without any data file, counts as nothing
+    stored.  Every other failure is raised: data that cannot be read must not be
+    taken for data that does not exist.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def scan_parquet_glob(spark: SparkSession, pattern: str) -> DataFrame:
     """Read every Parquet file matching a glob (local, HDFS or object store) as one table."""
     return spark.read.parquet(pattern)
@@ -25,15 +41,14 @@ def stream_table(
 ) -> DataFrame:
     """Read the table ``name`` of ``base_dir`` as a file stream.
 
-    A file stream watches a folder, so the folder is watched and only files
-    named like the table are taken; new files of that name arriving later are
-    picked up by the next micro-batch.
+    The table may be one file, several files named like it, or a folder of part
+    files; files arriving later are picked up by the next micro-batch.
     """
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{table_path(base_dir, name)}*")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -10,23 +10,22 @@ from lakeloom.streaming.store import run_until_caught_up
 
 
 def pair_predictions(predictions: DataFrame, truth: DataFrame, max_delay_days: float = 3,
-                     lateness: str = "3 days") -> DataFrame:
+                     lateness: str | None = None) -> DataFrame:
     """Stream-stream inner join on id with label time in [prediction time, + ``max_delay_days``].
 
-    Watermarks on both event times plus the time bound let Spark drop join
-    state once no later row can match, so state does not grow without end.
     Labels later than ``max_delay_days`` (exact 24-hour days) never pair; repeated and corrected labels
-    each pair; every model's prediction pairs on its own.  As in any
-    watermarked stream, a record that arrives more than ``lateness`` behind
-    the newest event time already seen is dropped; records arriving in
-    rough event-time order, as prediction and label streams do, all pair.
+    each pair; every model's prediction pairs on its own.
+
+    By default every pair comes out, in whatever order the records arrive; the
+    stream then keeps all records as state.  Where records are known to arrive at
+    most ``lateness`` (such as "30 days") behind the newest event time, naming it
+    lets Spark drop state that nothing can match any more; records later than
+    that are lost.
     """
-    p = predictions.select(
-        F.col("id").alias("_pid"), "model", F.col("ts").alias("prediction_ts"), "prediction"
-    ).withWatermark("prediction_ts", lateness)
-    g = truth.select(F.col("id").alias("_gid"), F.col("ts").alias("label_ts"), "label").withWatermark(
-        "label_ts", lateness
-    )
+    p = predictions.select(F.col("id").alias("_pid"), "model", F.col("ts").alias("prediction_ts"), "prediction")
+    g = truth.select(F.col("id").alias("_gid"), F.col("ts").alias("label_ts"), "label")
+    if lateness is not None:
+        p, g = p.withWatermark("prediction_ts", lateness), g.withWatermark("label_ts", lateness)
     # The interval bound (one calendar day looser than the delay, whatever the
     # session time zone) is what Spark reads to drop state; the exact bound in
     # microseconds decides which pairs are kept.
@@ -42,10 +41,11 @@ def pair_predictions(predictions: DataFrame, truth: DataFrame, max_delay_days: f
     )
 
 
-def start_pairing(predictions: DataFrame, truth: DataFrame, dest: str, checkpoint: str, max_delay_days: float = 3):
+def start_pairing(predictions: DataFrame, truth: DataFrame, dest: str, checkpoint: str, max_delay_days: float = 3,
+                  lateness: str | None = None):
     """Append prediction/label pairs to Parquet at ``dest`` (exactly once through the file sink log)."""
     writer = (
-        pair_predictions(predictions, truth, max_delay_days)
+        pair_predictions(predictions, truth, max_delay_days, lateness)
         .writeStream.format("parquet")
         .option("path", dest)
         .option("checkpointLocation", checkpoint)
