@@ -26,7 +26,7 @@ from lakeloom.llm.components import connected_components
 from lakeloom.llm.shingles import mix, shingle_sets
 from lakeloom.session import ensure_checkpoint_dir, work_dir
 
-LONG_LIST = 500  # sets in a list from which on it is left out where possible
+LONG_LIST = 50  # sets in a list from which on it is left out where possible
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes that are sent to every executor; beyond that they are shuffled
 _SKETCH = 1024  # bits
 _FINE_SKETCH = 16_384  # bits, for sets that fill the short sketch
