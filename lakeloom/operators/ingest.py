@@ -3,7 +3,7 @@
 Input: one row per line with ``file_name``, ``line_no`` (from 1) and
 ``line``.  Line 1 of a file is its header; a record never spans two lines.
 Every step is a Spark expression or aggregate over all files at once; the
-only per-file work on the driver is writing typed tables, grouped by schema.
+only loop on the driver is over the different table schemas of a load.
 
 A file is rejected whole when any record has a malformed quote or a
 different cell count than its header.
@@ -11,7 +11,6 @@ different cell count than its header.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions import csvtext
 from lakeloom.operators.rowid import with_position
+from lakeloom.session import work_dir
 from lakeloom.sources.tables import read_if_stored
 
 
@@ -81,25 +81,26 @@ def strict_parse(lines: DataFrame) -> dict[str, DataFrame]:
     return {"records": records, "files": files, "rejected": rejected}
 
 
+def _with_free_name(taken, name):
+    """``taken`` with ``name`` added, or ``name1``, ``name2``, ... if that is the first one free."""
+    numbered = F.transform(F.sequence(F.lit(1), F.size(taken)), lambda n: F.concat(name, n.cast("string")))
+    free = F.when(F.array_contains(taken, name), F.array_except(numbered, taken)[0]).otherwise(name)
+    return F.array_append(taken, free)
+
+
 def column_names(records: DataFrame) -> DataFrame:
-    """Cleaned, de-duplicated column names per (file, position) from each header.
+    """Cleaned column names per (file, position) from each header, all different within a file.
 
-    ``id`` is taken by the added row id, so a header ``id`` becomes ``id1``;
-    later repeats of a name get 1, 2, ... appended.
+    ``id`` is taken by the added row id, so a header ``id`` becomes ``id1``.  A
+    name that an earlier column has gets the first number that makes it new:
+    ``a,a,a1`` gives ``a``, ``a1`` and ``a11``.
     """
-    header = records.where("is_header").select("file_name", F.posexplode("cells").alias("_i", "_h"))
-    cleaned = header.select(
-        "file_name",
-        (F.col("_i") + 1).alias("position"),
-        csvtext.clean_column_name(F.col("_h"), F.col("_i") + 1).alias("_name"),
-    )
-    # Repeats of one name within one header: a group no larger than a header.
-    repeat = F.row_number().over(Window.partitionBy("file_name", "_name").orderBy("position")) - 1
-    suffix = repeat + F.when(F.col("_name") == "id", 1).otherwise(0)
-    return cleaned.select(
-        "file_name",
-        "position",
-        F.when(suffix == 0, F.col("_name")).otherwise(F.concat("_name", suffix.cast("string"))).alias("column_name"),
+    cleaned = F.transform("cells", lambda cell, i: csvtext.clean_column_name(cell, i + 1))
+    names = F.aggregate(cleaned, F.array(F.lit("id")), _with_free_name)
+    return (
+        records.where("is_header")
+        .select("file_name", F.posexplode(names).alias("position", "column_name"))
+        .where("position > 0")
     )
 
 
@@ -148,30 +149,62 @@ def infer_types(classified: DataFrame, threshold: float = 1.0) -> DataFrame:
     return stats.select("file_name", "position", chosen.alias("column_type"))
 
 
-def cast_rejects(classified: DataFrame, types: DataFrame) -> dict[str, DataFrame]:
-    """Records with cells that do not fit their column type, and the records that all fit.
+def _every_column(records: DataFrame, found: DataFrame) -> DataFrame:
+    """``found`` with a row for every header column, also of files that hold a header only."""
+    header = records.where("is_header").select("file_name", F.explode(F.sequence(F.lit(1), F.size("cells"))).alias("position"))
+    return header.join(found, ["file_name", "position"], "left")
 
-    ``rejects``: file_name, line_no, failed_positions (ascending).  ``passed``:
-    file_name, line_no of records without failures.
-    """
-    checked = classified.join(types, ["file_name", "position"]).withColumn(
-        "_fits", csvtext.class_fits(F.col("type_class"), F.col("column_type"))
+
+def column_types(records: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """The storage type of every column (see ``infer_types``); ``VARCHAR(255)`` where there is no record."""
+    found = infer_types(classify_cells(data_cells(records)), threshold)
+    return _every_column(records, found).select(
+        "file_name", "position", F.coalesce("column_type", F.lit("VARCHAR(255)")).alias("column_type")
     )
-    per_record = checked.groupBy("file_name", "line_no").agg(
-        F.array_sort(F.collect_list(F.when(~F.col("_fits"), F.col("position").cast("int")))).alias("failed_positions")
+
+
+def cast_rejects(classified: DataFrame, types: DataFrame) -> DataFrame:
+    """Records with cells that do not fit their column type: file_name, line_no, failed_positions (ascending)."""
+    failed = classified.join(types, ["file_name", "position"]).where(
+        ~csvtext.class_fits(F.col("type_class"), F.col("column_type"))
     )
-    return {
-        "rejects": per_record.where(F.size("failed_positions") > 0),
-        "passed": per_record.where(F.size("failed_positions") == 0).select("file_name", "line_no"),
-    }
+    return failed.groupBy("file_name", "line_no").agg(
+        F.array_sort(F.collect_list(F.col("position").cast("int"))).alias("failed_positions")
+    )
+
+
+def typed_cells(records: DataFrame, types: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Every cell of the records that are not among ``rejects``, as a value of its column's type.
 
+    One row per cell: file_name, line_no, position, column_type and the value in
+    the one column that suits the type (long_value, double_value, boolean_value,
+    ts_value in UTC, text_value).  All five are NULL for an empty cell.
+    """
+    kept = records.join(rejects, ["file_name", "line_no"], "left_anti")
+    cells = data_cells(kept).join(types, ["file_name", "position"])
+    value, kind = F.when(F.length("cell") > 0, F.col("cell")), F.col("column_type")
+    return cells.select(
+        "file_name",
+        "line_no",
+        F.col("position").cast("int").alias("position"),
+        "column_type",
+        F.when(kind.isin("INT", "BIGINT"), value.try_cast("bigint")).alias("long_value"),
+        F.when(kind == "FLOAT", value.try_cast("double")).alias("double_value"),
+        F.when(kind == "BOOLEAN", value == "true").alias("boolean_value"),
+        F.when(kind.isin("DATE", "TIMESTAMP"), csvtext.parse_timestamp_text(value)).alias("ts_value"),
+        F.when(kind.isin("TIME", "UUID", "VARCHAR(255)", "TEXT"), value).alias("text_value"),
+    )
 
-def null_literal_audit(cells: DataFrame) -> DataFrame:
+
+def null_literal_audit(records: DataFrame) -> DataFrame:
     """Per (file, position): empty cells and literal ``null`` in any case (which must not occur)."""
-    return cells.groupBy("file_name", "position").agg(
-        F.count_if(F.length("cell") == 0).cast("bigint").alias("empty_cells"),
-        F.count_if(F.lower("cell") == "null").cast("bigint").alias("null_literals"),
-    ).withColumn("passed", F.col("null_literals") == 0)
+    counted = data_cells(records).groupBy("file_name", "position").agg(
+        F.count_if(F.length("cell") == 0).alias("empty_cells"),
+        F.count_if(F.lower("cell") == "null").alias("null_literals"),
+    )
+    return _every_column(records, counted).na.fill(0, ["empty_cells", "null_literals"]).withColumn(
+        "passed", F.col("null_literals") == 0
+    )
 
 
 def named_cells(cells: DataFrame, names: DataFrame) -> DataFrame:
@@ -197,8 +230,8 @@ def validate_formats(named: DataFrame, rules: Mapping[str, tuple[str, Sequence[s
     """Check named columns against boolean, UUID or enum rules; empty cells pass.
 
     ``rules`` maps a column name to ``(kind, members)``.  Returns
-    ``failures`` (file_name, line_no, failed_rules sorted), ``rule_counts``
-    (failures per rule) and ``clean`` (file_name, line_no of passing records).
+    ``failures`` (file_name, line_no, failed_rules sorted) and ``rule_counts``
+    (failures per rule).
     """
     checks = None
     for column, (kind, members) in rules.items():
@@ -212,29 +245,34 @@ def validate_formats(named: DataFrame, rules: Mapping[str, tuple[str, Sequence[s
             raise ValueError(f"unknown rule kind: {kind}")
         case = (F.col("column_name") == column) & (F.length("cell") > 0) & ~ok
         checks = F.when(case, F.lit(f"{column}:{kind}")) if checks is None else checks.when(case, F.lit(f"{column}:{kind}"))
-    failed = named.select("file_name", "line_no", checks.alias("_rule"))
-    per_record = failed.groupBy("file_name", "line_no").agg(
-        F.array_sort(F.collect_list("_rule")).alias("failed_rules")
-    )
+    failed = named.select("file_name", "line_no", checks.alias("_rule")).where(F.col("_rule").isNotNull())
     return {
-        "failures": per_record.where(F.size("failed_rules") > 0),
-        "rule_counts": failed.where(F.col("_rule").isNotNull()).groupBy("_rule").count().withColumnRenamed("_rule", "rule"),
-        "clean": per_record.where(F.size("failed_rules") == 0).select("file_name", "line_no"),
+        "failures": failed.groupBy("file_name", "line_no").agg(F.array_sort(F.collect_list("_rule")).alias("failed_rules")),
+        "rule_counts": failed.groupBy("_rule").count().withColumnRenamed("_rule", "rule"),
     }
 
 
-def column_specs(names: DataFrame, types: DataFrame) -> DataFrame:
-    """Per file: position, final name and storage type of every column."""
-    return names.join(types, ["file_name", "position"])
+def clean_records(records: DataFrame, failures: DataFrame) -> DataFrame:
+    """The whole records (file_name, line_no, cells), headers left out, that are not among ``failures``."""
+    data = records.where(~F.col("is_header")).select("file_name", "line_no", "cells")
+    return data.join(failures, ["file_name", "line_no"], "left_anti")
 
 
-def typed_tables(records: DataFrame, specs: Sequence[tuple[str, int, str, str]]) -> DataFrame:
-    """Typed rows of files sharing one schema: ``table_name``, ``line_no``, then one column per spec."""
-    columns = [
-        csvtext.typed_value(F.col("cells")[pos - 1], ctype).alias(name) for _, pos, name, ctype in specs
-    ]
-    return records.where(~F.col("is_header")).select(
-        "file_name", csvtext.table_name_from_file(F.col("file_name")).alias("table_name"), "line_no", *columns
+def _described(parsed: dict[str, DataFrame], names: DataFrame, types: DataFrame) -> DataFrame:
+    """One row per file: table_name, status, rows_loaded and columns (``id:BIGINT,name:TYPE,...``)."""
+    column = F.struct("position", F.concat_ws(":", "column_name", F.coalesce("column_type", F.lit("VARCHAR(255)"))).alias("d"))
+    columns = (
+        names.join(types, ["file_name", "position"], "left")
+        .groupBy("file_name")
+        .agg(F.array_sort(F.collect_list(column)).alias("_cols"))
+        .select("file_name", F.concat_ws(",", F.lit("id:BIGINT"), F.col("_cols.d")).alias("columns"))
+    )
+    return parsed["files"].join(columns, "file_name", "left").select(
+        "file_name",
+        csvtext.table_name_from_file(F.col("file_name")).alias("table_name"),
+        "accepted",
+        "records",
+        F.when(F.col("accepted"), F.col("columns")).alias("columns"),
     )
 
 
@@ -243,71 +281,79 @@ def ingest_files(
 ) -> DataFrame:
     """Create each accepted file's table if absent and append its typed rows with a dense id.
 
-    All data records are numbered once, in (table, file, line) order, by
-    range partitioning; ids run from 1 within each table, after the largest
-    id already stored there.  Files are then grouped by schema and each group
-    is written by one distributed job, partitioned by table name under
-    ``target_root``.  Returns one summary row per file.
+    Tables are stored as ``<target_root>/table=<name>``; a cleaned header is never
+    called ``table``.  The columns of each table are kept in
+    ``<target_root>/_columns``: a file whose name gives a table that exists with
+    other columns, or that an earlier file of the load creates with other columns,
+    is rejected.  Ids run from 1 within each table in (file, line) order, after the
+    largest id stored there.
+
+    The numbered records are stored once, apart by their columns, so that the
+    write of each kind of table reads only its own records.  Returns one summary
+    row per file.
     """
     spark = names.sparkSession
-    spec_rows = (
-        column_specs(names, types)
-        .select("file_name", "position", "column_name", "column_type")
-        .orderBy("file_name", "position")
-        .collect()
+    root = target_root.rstrip("/")
+    stage = work_dir(spark, "upload-load")
+    _described(parsed, names, types).write.parquet(f"{stage}/files")
+    files = spark.read.parquet(f"{stage}/files")
+
+    first = files.where("accepted").groupBy("table_name").agg(F.min_by("columns", "file_name").alias("_first"))
+    stored = read_if_stored(spark, f"{root}/_columns", "table_name string, columns string")
+    if stored is None:
+        stored = spark.createDataFrame([], "table_name string, columns string")
+    # A load that ended early may have named a table's columns twice, in equal words.
+    stored = stored.groupBy("table_name").agg(F.min("columns").alias("_stored"))
+    tables = first.join(stored, "table_name", "left").select(
+        "table_name", F.coalesce("_stored", "_first").alias("table_columns"), F.col("_stored").isNull().alias("is_new")
     )
-    # Column specs are schema metadata: one row per file and column.
-    by_file: dict[str, list[tuple[str, int, str, str]]] = {}
-    for r in spec_rows:
-        by_file.setdefault(r.file_name, []).append((r.file_name, r.position, r.column_name, r.column_type))
-    groups: dict[tuple, list[str]] = {}
-    for file_name, specs in by_file.items():
-        signature = tuple((name, ctype) for _, _, name, ctype in specs)
-        groups.setdefault(signature, []).append(file_name)
-
-    if groups:
-        data = parsed["records"].where(~F.col("is_header")).select(
-            "file_name", csvtext.table_name_from_file(F.col("file_name")).alias("table_name"), "line_no", "cells"
-        )
-        ranked = with_position(data, ["table_name", "file_name", "line_no"], name="_pos")
-        first = ranked.groupBy("table_name").agg(F.min("_pos").alias("_first"))
-        existing = _existing_max_ids(spark, target_root, sorted({csvtext_table(f) for f in by_file}))
-        numbered = ranked.join(first, "table_name").join(existing, "table_name", "left").withColumn(
-            "id", (F.col("_pos") - F.col("_first") + 1 + F.coalesce(F.col("_max_id"), F.lit(0))).cast("bigint")
-        )
-        for signature, files in groups.items():
-            specs = by_file[files[0]]
-            typed = [
-                csvtext.typed_value(F.col("cells")[pos - 1], ctype).alias(name) for _, pos, name, ctype in specs
-            ]
-            (
-                numbered.where(F.col("file_name").isin(files))
-                .select("table_name", "id", *typed)
-                .write.mode("append")
-                .partitionBy("table_name")
-                .parquet(target_root)
-            )
-
-    summary = parsed["files"].select(
-        "file_name",
-        csvtext.table_name_from_file(F.col("file_name")).alias("table_name"),
-        F.when(F.col("accepted"), "loaded").otherwise("rejected").alias("status"),
-        F.when(F.col("accepted"), F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
+    tables.write.parquet(f"{stage}/tables")
+    tables = spark.read.parquet(f"{stage}/tables")
+    summary = files.join(tables, "table_name", "left").withColumn(
+        "loaded", F.col("accepted") & F.col("columns").eqNullSafe(F.col("table_columns"))
     )
-    described = (
-        column_specs(names, types)
-        .groupBy("file_name")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("position", F.concat_ws(":", "column_name", "column_type").alias("d")))).alias("_cols")
-        )
-        .select("file_name", F.concat_ws(",", F.lit("id:BIGINT"), F.col("_cols.d")).alias("columns"))
+
+    data = (
+        parsed["records"]
+        .where(~F.col("is_header"))
+        .select("file_name", "line_no", "cells")
+        .join(summary.where("loaded").select("file_name", "table_name", "columns"), "file_name")
+    )
+    ranked = with_position(data, ["table_name", "file_name", "line_no"], name="_pos")
+    offsets = ranked.groupBy("table_name").agg(F.min("_pos").alias("_first"))
+    known = read_if_stored(spark, root, "id bigint, table string")
+    if known is not None:
+        largest = known.groupBy(F.col("table").alias("table_name")).agg(F.max("id").alias("_max_id"))
+        offsets = offsets.join(largest, "table_name", "left")
+    else:
+        offsets = offsets.withColumn("_max_id", F.lit(0))
+    row_id = F.col("_pos") - F.col("_first") + 1 + F.coalesce("_max_id", F.lit(0))
+    kind = F.xxhash64("columns").alias("kind")
+    numbered = ranked.join(offsets, "table_name").select(F.col("table_name").alias("table"), row_id.alias("id"), "cells", kind)
+    numbered.write.partitionBy("kind").parquet(f"{stage}/records")
+
+    # Table schemas only; new tables get their columns even if no file has a record for them.
+    tables.where("is_new").select("table_name", F.col("table_columns").alias("columns")).write.mode("append").parquet(f"{root}/_columns")
+    kinds = tables.groupBy("table_columns", F.xxhash64("table_columns").alias("kind")).agg(
+        F.collect_list(F.when(F.col("is_new"), F.col("table_name"))).alias("new_tables")
     )
-    return summary.join(described, "file_name", "left").select(
+    for row in kinds.toLocalIterator():
+        specs = [column.rsplit(":", 1) for column in row.table_columns.split(",")][1:]
+        typed = [csvtext.typed_value(F.col("cells")[i], kind).alias(name) for i, (name, kind) in enumerate(specs)]
+        records = read_if_stored(spark, f"{stage}/records/kind={row.kind}", "table string, id bigint, cells array<string>")
+        if records is not None:
+            records.select("table", "id", *typed).write.mode("append").partitionBy("table").parquet(root)
+        for table in row.new_tables:
+            if read_if_stored(spark, f"{root}/table={table}") is None:
+                columns = ", ".join(f"`{name}` {csvtext.SPARK_TYPES[kind]}" for name, kind in specs)
+                spark.createDataFrame([], f"id bigint, {columns}").write.parquet(f"{root}/table={table}")
+
+    return summary.select(
         "file_name",
         "table_name",
-        "status",
-        "rows_loaded",
-        F.when(F.col("status") == "loaded", F.col("columns")).alias("columns"),
+        F.when(F.col("loaded"), "loaded").otherwise("rejected").alias("status"),
+        F.when(F.col("loaded"), F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.when(F.col("loaded"), F.col("columns")).alias("columns"),
     )
 
 
@@ -340,19 +386,4 @@ def read_csv_lines(spark, path: str) -> DataFrame:
 def ingest_csv(spark, path: str, target_root: str) -> DataFrame:
     """Whole load of the CSV files under ``path``: strict parse, names, types, typed tables."""
     parsed = strict_parse(read_csv_lines(spark, path))
-    classified = classify_cells(data_cells(parsed["records"]))
-    return ingest_files(parsed, column_names(parsed["records"]), infer_types(classified, 1.0), target_root)
-
-
-def csvtext_table(file_name: str) -> str:
-    """Python twin of ``table_name_from_file`` for driver-side bookkeeping of file names."""
-    stem = re.sub(r"\.[^.]*\Z", "", file_name)
-    return re.sub(r"[^A-Za-z0-9]", "", stem).lower()
-
-
-def _existing_max_ids(spark, target_root: str, tables: Sequence[str]) -> DataFrame:
-    """Largest stored id of each target table that already exists (none when the root is new)."""
-    stored = read_if_stored(spark, target_root)
-    if stored is None:
-        return spark.createDataFrame([], "table_name string, _max_id bigint")
-    return stored.where(F.col("table_name").isin(*tables)).groupBy("table_name").agg(F.max("id").alias("_max_id"))
+    return ingest_files(parsed, column_names(parsed["records"]), column_types(parsed["records"]), target_root)

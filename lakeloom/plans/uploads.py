@@ -52,19 +52,30 @@ def cell_type_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def column_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One storage type per uploaded column (threshold 1.0)."""
-    return ingest.infer_types(_classified(spark, tables_dir), 1.0)
+    return ingest.column_types(parsed_uploads(spark, tables_dir)["records"])
+
+
+def _cast_uploads(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Records that do not fit the column types inferred at threshold 0.95, and the cells of all others."""
+    records = parsed_uploads(spark, tables_dir)["records"]
+    types = ingest.column_types(records, 0.95)
+    rejects = ingest.cast_rejects(ingest.classify_cells(ingest.data_cells(records)), types)
+    return rejects, ingest.typed_cells(records, types, rejects)
 
 
 def typed_cast_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records with cells that do not fit their column type inferred at threshold 0.95."""
-    classified = _classified(spark, tables_dir)
-    return ingest.cast_rejects(classified, ingest.infer_types(classified, 0.95))["rejects"]
+    """Records with cells that do not fit their column type; ``typed_upload_rows`` has the others."""
+    return _cast_uploads(spark, tables_dir)[0]
+
+
+def typed_upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cell, as a typed value, of the records that fit their column types."""
+    return _cast_uploads(spark, tables_dir)[1]
 
 
 def null_literal_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded column, empty cells and the literal text null (which must not occur)."""
-    cells = ingest.data_cells(parsed_uploads(spark, tables_dir)["records"])
-    return ingest.null_literal_audit(cells)
+    return ingest.null_literal_audit(parsed_uploads(spark, tables_dir)["records"])
 
 
 def _named_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,19 +93,22 @@ def format_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.validate_formats(_named_cells(spark, tables_dir), FORMAT_RULES)["failures"]
 
 
+def clean_upload_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole records that pass every format rule."""
+    return ingest.clean_records(parsed_uploads(spark, tables_dir)["records"], format_validation(spark, tables_dir))
+
+
 def csv_upload_ingest(spark: SparkSession, tables_dir: str, target_root: str | None = None) -> DataFrame:
     """Whole upload load: each accepted file becomes a typed table with a dense row id."""
     target_root = target_root or f"{work_dir(spark, 'csv_upload_ingest')}/tables"
     parsed = parsed_uploads(spark, tables_dir)
-    classified = ingest.classify_cells(ingest.data_cells(parsed["records"]))
-    return ingest.ingest_files(
-        parsed, ingest.column_names(parsed["records"]), ingest.infer_types(classified, 1.0), target_root
-    )
+    records = parsed["records"]
+    return ingest.ingest_files(parsed, ingest.column_names(records), ingest.column_types(records), target_root)
 
 
 def read_loaded_table(spark: SparkSession, target_root: str, table_name: str) -> DataFrame:
     """One table written by ``csv_upload_ingest`` (tables of other schemas share the root)."""
-    return spark.read.parquet(f"{target_root.rstrip('/')}/table_name={table_name}")
+    return spark.read.parquet(f"{target_root.rstrip('/')}/table={table_name}")
 
 
 def upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

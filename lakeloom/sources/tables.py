@@ -16,15 +16,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None if nothing has been stored there yet.
+def read_if_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet data at ``path`` (its columns in ``schema``, if given), or None if nothing has been stored there yet.
 
     Only a missing path, or a folder without any data file, counts as nothing
     stored.  Every other failure is raised: data that cannot be read must not be
     taken for data that does not exist.
     """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -135,13 +135,13 @@ def test_type_inference_widens(spark):
 
 def test_null_audit(spark):
     parsed = ingest.strict_parse(_lines(spark, {"n.csv": ["c", "x", "", "Null"]}))
-    row = ingest.null_literal_audit(ingest.data_cells(parsed["records"])).first()
+    row = ingest.null_literal_audit(parsed["records"]).first()
     assert (row["empty_cells"], row["null_literals"], row["passed"]) == (0, 1, False)
 
 
 def test_null_audit_counts_empty_cells(spark):
     parsed = ingest.strict_parse(_lines(spark, {"n.csv": ["c,d", "x,", ",1", "Null,2"]}))
-    rows = {r["position"]: r for r in ingest.null_literal_audit(ingest.data_cells(parsed["records"])).collect()}
+    rows = {r["position"]: r for r in ingest.null_literal_audit(parsed["records"]).collect()}
     assert (rows[1]["empty_cells"], rows[1]["null_literals"]) == (1, 1)
     assert (rows[2]["empty_cells"], rows[2]["null_literals"]) == (1, 0)
 
@@ -169,7 +169,7 @@ def test_format_rules(spark):
     out = ingest.validate_formats(named, rules)
     failures = {r["line_no"]: list(r["failed_rules"]) for r in out["failures"].collect()}
     assert failures == {3: ["customer_id:uuid", "ok:boolean", "status:enum"], 5: ["ok:boolean"]}
-    assert {r["line_no"] for r in out["clean"].collect()} == {2, 4}
+    assert {r["line_no"] for r in ingest.clean_records(parsed["records"], out["failures"]).collect()} == {2, 4}
 
 
 def test_dense_row_id_is_gap_free(spark):
@@ -190,12 +190,12 @@ def test_upload_load_writes_typed_tables(spark, tmp_path):
     rows = {r["file_name"]: r for r in summary.collect()}
     assert rows["My Data_1.csv"]["columns"] == "id:BIGINT,id1:VARCHAR(255),amount:INT,when:DATE"
     assert rows["bad.csv"]["status"] == "rejected" and rows["bad.csv"]["columns"] is None
-    table = spark.read.parquet(str(tmp_path / "t")).where("table_name = 'mydata1'").orderBy("id").collect()
+    table = spark.read.parquet(str(tmp_path / "t")).where("table = 'mydata1'").orderBy("id").collect()
     assert [(r["id"], r["id1"], r["amount"]) for r in table] == [(1, "a", 1), (2, "b", 2)]
     assert table[0]["when"] == dt.date(2021, 3, 4)
     # A second load appends after the largest stored id.
     ingest.ingest_files(parsed, ingest.column_names(parsed["records"]), ingest.infer_types(classified), str(tmp_path / "t"))
-    again = spark.read.parquet(str(tmp_path / "t")).where("table_name = 'mydata1'")
+    again = spark.read.parquet(str(tmp_path / "t")).where("table = 'mydata1'")
     assert sorted(r["id"] for r in again.collect()) == [1, 2, 3, 4]
 
 
@@ -211,7 +211,7 @@ def test_ingest_straight_from_csv_files(spark, tmp_path):
     summary = {r["file_name"]: r for r in ingest.ingest_csv(spark, str(folder), str(tmp_path / "t")).collect()}
     assert summary["Sales 2024.csv"]["columns"] == "id:BIGINT,_order:INT,qty:INT"
     assert summary["notes.csv"]["rows_loaded"] == 500
-    notes = spark.read.parquet(str(tmp_path / "t")).where("table_name = 'notes'")
+    notes = spark.read.parquet(str(tmp_path / "t")).where("table = 'notes'")
     assert sorted(r["id"] for r in notes.collect()) == list(range(1, 501))
 
 
@@ -227,3 +227,77 @@ def test_loaded_tables_of_different_schemas_read_back_apart(spark, tmp_path):
     b = read_loaded_table(spark, root, "b")
     assert a.columns == ["id", "x", "y"] and [tuple(r) for r in a.collect()] == [(1, 1, dt.date(2021, 3, 4))]
     assert b.columns == ["id", "name"] and sorted(tuple(r) for r in b.collect()) == [(1, "Ann"), (2, "Bo")]
+
+
+def _load(spark, files, root):
+    parsed = ingest.strict_parse(_lines(spark, files))
+    records = parsed["records"]
+    summary = ingest.ingest_files(parsed, ingest.column_names(records), ingest.column_types(records), root)
+    return {r["file_name"]: (r["status"], r["rows_loaded"], r["columns"]) for r in summary.collect()}
+
+
+def test_load_of_repeated_names_headers_only_and_clashing_tables(spark, tmp_path):
+    from lakeloom.plans.uploads import read_loaded_table
+
+    root = str(tmp_path / "t")
+    # Made-up uploads: repeated names, a header without records, two files for one table.
+    files = {
+        "twice.csv": ["a,a,a1,table_name", "1,2,3,x"],
+        "empty.csv": ["b,c"],
+        "My Data.csv": ["x", "1", "2"],
+        "my_data.csv": ["y", "1"],
+        "mydata.txt": ["x", "5"],
+    }
+    loaded = _load(spark, files, root)
+    text = "VARCHAR(255)"
+    assert loaded == {
+        "twice.csv": ("loaded", 1, f"id:BIGINT,a:INT,a1:INT,a11:INT,table_name:{text}"),
+        "empty.csv": ("loaded", 0, f"id:BIGINT,b:{text},c:{text}"),
+        "My Data.csv": ("loaded", 2, "id:BIGINT,x:INT"),
+        "my_data.csv": ("rejected", 0, None),
+        "mydata.txt": ("loaded", 1, "id:BIGINT,x:INT"),
+    }
+    assert [tuple(r) for r in read_loaded_table(spark, root, "twice").collect()] == [(1, 1, 2, 3, "x")]
+    empty = read_loaded_table(spark, root, "empty")
+    assert empty.columns == ["id", "b", "c"] and empty.count() == 0
+    assert sorted(tuple(r) for r in read_loaded_table(spark, root, "mydata").collect()) == [(1, 1), (2, 2), (3, 5)]
+    # A later load keeps to the columns that the table has.
+    again = _load(spark, {"empty.csv": ["b,c", "p,q"], "mydata.csv": ["y", "1"]}, root)
+    assert again["empty.csv"][:2] == ("loaded", 1) and again["mydata.csv"][0] == "rejected"
+    assert [tuple(r) for r in read_loaded_table(spark, root, "empty").collect()] == [(1, "p", "q")]
+
+
+def test_columns_of_a_file_without_records(spark):
+    records = ingest.strict_parse(_lines(spark, {"h.csv": ["a,b"]}))["records"]
+    assert sorted(tuple(r) for r in ingest.column_types(records).collect()) == [("h.csv", 1, "VARCHAR(255)"), ("h.csv", 2, "VARCHAR(255)")]
+    assert sorted(tuple(r) for r in ingest.null_literal_audit(records).collect()) == [("h.csv", 1, 0, 0, True), ("h.csv", 2, 0, 0, True)]
+
+
+def test_typed_and_rejected_records_make_up_all(spark):
+    # One cell of forty does not fit the type that the others give the column.
+    lines = ["n,f,b,d,t"] + [f"{i},{i}.5,true,2021-03-04,x" for i in range(38)] + [",,,,", "oops,1,false,03/05/2021,y"]
+    records = ingest.strict_parse(_lines(spark, {"t.csv": lines}))["records"]
+    types = ingest.column_types(records, 0.95)
+    rejects = ingest.cast_rejects(ingest.classify_cells(ingest.data_cells(records)), types)
+    assert [tuple(r) for r in rejects.collect()] == [("t.csv", 41, [1])]
+    typed = ingest.typed_cells(records, types, rejects)
+    rows = {(r["line_no"], r["position"]): tuple(r)[3:] for r in typed.collect()}
+    assert {line for line, _ in rows} == set(range(2, 41))
+    assert [rows[(3, p)] for p in range(1, 6)] == [
+        ("INT", 1, None, None, None, None),
+        ("FLOAT", None, 1.5, None, None, None),
+        ("BOOLEAN", None, None, True, None, None),
+        ("DATE", None, None, None, dt.datetime(2021, 3, 4), None),
+        ("VARCHAR(255)", None, None, None, None, "x"),
+    ]
+    assert all(rows[(40, p)][1:] == (None,) * 5 for p in range(1, 6))
+
+
+def test_clean_and_failed_records_of_the_uploads_make_up_all(spark, small_dir):
+    from lakeloom.plans import uploads
+
+    everything = uploads.parsed_uploads(spark, small_dir)["records"].where("NOT is_header").count()
+    clean, failed = uploads.clean_upload_records(spark, small_dir), uploads.format_validation(spark, small_dir)
+    assert clean.count() + failed.count() == everything
+    typed = uploads.typed_upload_rows(spark, small_dir).select("file_name", "line_no").distinct().count()
+    assert typed + uploads.typed_cast_rejects(spark, small_dir).count() == everything
