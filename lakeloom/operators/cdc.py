@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeloom.functions.timeutil import shift_days, utc_day_number
+from lakeloom.functions.timeutil import shift_days, utc_date, utc_day_number
 
 
 
@@ -100,6 +100,35 @@ def count_after_images(log: DataFrame) -> DataFrame:
     return log.agg(F.count(F.col("value.after.id")).alias("after_images"))
 
 
+def owner_moves(log: DataFrame) -> DataFrame:
+    """Updates that gave a payment another owner; redelivered copies (same offset) count once."""
+    old, new = F.col("value.before.user_id"), F.col("value.after.user_id")
+    moves = log.where((F.col("value.op") == "u") & (old != new)).dropDuplicates(["offset"])
+    return moves.select(
+        "offset",
+        F.col("value.after.id").alias("payment_id"),
+        old.alias("old_user_id"),
+        new.alias("new_user_id"),
+        F.timestamp_millis("value.source.ts_ms").alias("changed_at"),
+    )
+
+
+def delivery_counts(records: DataFrame, log: str) -> DataFrame:
+    """Deliveries, distinct records and surplus copies per topic, partition and UTC day.
+
+    ``records`` has the columns topic, partition, offset and timestamp.  Rows are
+    counted per offset first, so that a busy day is spread over all tasks.
+    """
+    place = ["topic", "partition", "day"]
+    per_record = (
+        records.withColumn("day", utc_date(F.col("timestamp"))).groupBy(*place, "offset").agg(F.count("*").alias("_rows"))
+    )
+    counts = per_record.groupBy(*place).agg(F.sum("_rows").alias("deliveries"), F.count("*").alias("records"))
+    return counts.select(
+        F.lit(log).alias("log"), *place, "deliveries", "records", (F.col("deliveries") - F.col("records")).alias("copies")
+    )
+
+
 def current_state(log: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Rebuild the source table from its change log.
 

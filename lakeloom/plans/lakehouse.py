@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators import cdc, quality
+from lakeloom.operators import cdc
 from lakeloom.session import work_dir
 from lakeloom.sources.export import export_relations
 from lakeloom.sources.tables import read_table, scan_parquet_glob
@@ -162,6 +162,48 @@ SELECT day, row_count, mean_prev, sd_prev,
 """
 
 
+def payment_owner_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose owner changed through an update, with old and new owner and the commit time."""
+    return cdc.owner_moves(payment_log(spark, tables_dir))
+
+
+PAYMENT_OWNER_MOVES_SQL = """
+SELECT DISTINCT "offset", value.after.id AS payment_id, value.before.user_id AS old_user_id,
+       value.after.user_id AS new_user_id, make_timestamp(value.source.ts_ms * 1000) AS changed_at
+FROM payment_cdc WHERE value.op = 'u' AND value.before.user_id <> value.after.user_id
+"""
+
+USER_TOPIC = "lake.public.user"
+PAYMENT_TOPIC = "lake.public.payment"
+
+
+def landed_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered copies per topic partition and day in both landed logs and the raw broker records.
+
+    The landed logs hold one topic each, all of it from partition 0.
+    """
+
+    def landed(log: DataFrame, topic: str) -> DataFrame:
+        return log.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"), "offset", "timestamp")
+
+    return (
+        cdc.delivery_counts(landed(user_log(spark, tables_dir), USER_TOPIC), "user_cdc")
+        .unionByName(cdc.delivery_counts(landed(payment_log(spark, tables_dir), PAYMENT_TOPIC), "payment_cdc"))
+        .unionByName(cdc.delivery_counts(read_table(spark, tables_dir, "topic_records"), "topic_records"))
+    )
+
+
+LANDED_DUPLICATES_REPORT_SQL = f"""
+WITH r AS (
+  SELECT 'user_cdc' AS log, '{USER_TOPIC}' AS topic, 0 AS partition, "offset", "timestamp" FROM user_cdc
+  UNION ALL SELECT 'payment_cdc', '{PAYMENT_TOPIC}', 0, "offset", "timestamp" FROM payment_cdc
+  UNION ALL SELECT 'topic_records', topic, partition, "offset", "timestamp" FROM topic_records)
+SELECT log, topic, partition, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS deliveries,
+       count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS copies
+FROM r GROUP BY ALL
+"""
+
+
 # --- report sources ----------------------------------------------------------------
 
 
@@ -307,30 +349,68 @@ def relation_export(
     )
 
 
+def model_tests(latest: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Not-null tests of the two models: rows and failing rows of each tested column."""
+
+    def tested(model: DataFrame, name: str, columns: list[str]) -> DataFrame:
+        counts = model.agg(
+            F.count("*").alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(columns)]
+        )
+        results = [F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("failures")) for i, c in enumerate(columns)]
+        return counts.select("row_count", F.inline(F.array(*results))).select(
+            F.lit(name).alias("model"),
+            "column_name",
+            "row_count",
+            "failures",
+            F.when(F.col("failures") == 0, "pass").otherwise("fail").alias("status"),
+        )
+
+    return tested(latest, "latest_payments_per_user", ["value.after.user_id", "value.after.amount"]).unionByName(
+        tested(pairs, "user_latest_payments", ["name", "amount"])
+    )
+
+
+def lakehouse_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The not-null tests of the lakehouse build on its two models, with failing counts."""
+    return model_tests(latest_payments_per_user(spark, tables_dir), user_latest_payments(spark, tables_dir))
+
+
+LAKEHOUSE_DATA_TESTS_SQL = f"""
+WITH l AS ({LATEST_PAYMENTS_SQL}), p AS ({USER_LATEST_PAYMENTS_SQL}),
+t AS (
+  SELECT 'latest_payments_per_user' AS model, 'value.after.user_id' AS column_name, count(*) AS row_count,
+         count(*) - count(value.after.user_id) AS failures FROM l
+  UNION ALL SELECT 'latest_payments_per_user', 'value.after.amount', count(*), count(*) - count(value.after.amount) FROM l
+  UNION ALL SELECT 'user_latest_payments', 'name', count(*), count(*) - count(name) FROM p
+  UNION ALL SELECT 'user_latest_payments', 'amount', count(*), count(*) - count(amount) FROM p)
+SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM t
+"""
+
+
 def lakehouse_build(spark: SparkSession, tables_dir: str, dest: str) -> dict[str, DataFrame]:
     """Build the models, test them and export every relation.
 
-    Returns ``{"pairs", "tests", "manifest"}``.  The two models are written
-    once, straight to their export files, and the tests read those files, so
-    the window and the join run once and nothing is written twice.
+    Returns ``{"pairs", "tests", "manifest"}``.  Each model is written once,
+    straight to its export files: the second one and the tests read the stored
+    first one, so the window runs once.  The test results are kept in
+    ``<dest>/tests``.
     """
     relations = lakehouse_relations(spark, tables_dir)
     export_dir = f"{dest.rstrip('/')}/export"
-    models = [("lakehouse", "latest_payments_per_user"), ("lakehouse", "user_latest_payments")]
-    model_manifest = export_relations(spark, {key: relations[key] for key in models}, export_dir)
-    stored = {key: spark.read.parquet(f"{export_dir}/{key[1]}.parquet") for key in models}
-    latest = stored[("lakehouse", "latest_payments_per_user")]
-    pairs = stored[("lakehouse", "user_latest_payments")]
-    tests = quality.check_not_null(
-        latest, "latest_payments_per_user", ["value.after.user_id", "value.after.amount"]
-    ).unionByName(quality.check_not_null(pairs, "user_latest_payments", ["name", "amount"]))
-    logs = {key: df for key, df in relations.items() if key not in models}
-    manifest = model_manifest.unionByName(export_relations(spark, logs, export_dir))
-    return {"pairs": pairs, "tests": tests, "manifest": manifest}
+
+    def export(name: str, relation: DataFrame) -> tuple[DataFrame, DataFrame]:
+        written = export_relations(spark, {("lakehouse", name): relation}, export_dir)
+        return written, spark.read.parquet(written.first()["target"])
+
+    latest_manifest, latest = export("latest_payments_per_user", relations[("lakehouse", "latest_payments_per_user")])
+    users = relations[("lakehouse", "user_cdc")]
+    pairs_manifest, pairs = export("user_latest_payments", cdc.user_latest_payments(users, latest))
+    model_tests(latest, pairs).write.mode("append").parquet(f"{dest.rstrip('/')}/tests")
+    logs = {key: df for key, df in relations.items() if key[1].endswith("_cdc")}
+    manifest = latest_manifest.unionByName(pairs_manifest).unionByName(export_relations(spark, logs, export_dir))
+    return {"pairs": pairs, "tests": spark.read.parquet(f"{dest.rstrip('/')}/tests"), "manifest": manifest}
 
 
 def lakehouse_refresh(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Whole lakehouse build; returns the user/latest-payment pairs (name, amount)."""
-    built = lakehouse_build(spark, tables_dir, dest or work_dir(spark, "lakehouse_refresh"))
-    built["tests"].collect()
-    return built["pairs"]
+    return lakehouse_build(spark, tables_dir, dest or work_dir(spark, "lakehouse_refresh"))["pairs"]

@@ -51,7 +51,7 @@ def export_relations(
     """Export every relation whose schema and name match two LIKE patterns.
 
     ``relations`` maps ``(schema, name)`` to a DataFrame.  Each match is
-    written with ZSTD compression to ``<dest>/<name>.parquet`` by all tasks of
+    written with ZSTD compression to ``<dest>/<schema>/<name>.parquet`` by all tasks of
     the job in parallel (one Parquet data set per relation, never funnelled
     through a single writer).  With ``enabled=False`` nothing is written and
     the manifest lists what would be exported.  The row count is read back
@@ -61,7 +61,7 @@ def export_relations(
     for (schema, name), df in relations.items():
         if not (like(schema, schema_pattern) and like(name, table_pattern)):
             continue
-        target = f"{dest.rstrip('/')}/{name}.parquet"
+        target = "/".join(part for part in (dest.rstrip("/"), schema, f"{name}.parquet") if part)
         if enabled:
             df.write.mode("overwrite").option("compression", compression).parquet(target)
             count = spark.read.parquet(target).count()

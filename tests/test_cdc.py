@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.operators import cdc
-from tests.builders import change, edge_payment_log, user_log
+from tests.builders import change, edge_payment_log, payment_log, user_log
 
 
 def test_latest_three_per_user_break_ties_by_offset(spark):
@@ -172,3 +172,28 @@ def test_after_image_projection_reads_only_those_fields(spark, small_dir):
 
     plan = lakehouse.payment_after_image(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:struct<after:struct<id:string,user_id:string,amount:int>>,offset:bigint" in plan
+
+
+def test_owner_moves_count_copies_once_and_skip_missing_owners(spark):
+    move = change(1, 1, "u", ("p1", "u1", 10), ("p1", "u2", 10))
+    others = [change(2, 2, "u", ("p1", "u2", 10), ("p1", "u2", 11)), change(3, 3, "u", ("p1", None, 1), ("p1", "u3", 1))]
+    moves = cdc.owner_moves(payment_log(spark, [move, move, *others])).collect()
+    assert [tuple(r)[:4] for r in moves] == [(1, "p1", "u1", "u2")]
+
+
+def test_delivery_counts(spark):
+    rows = [("t", 0, 5, 0), ("t", 0, 5, 0), ("t", 0, 5, 0), ("t", 0, 6, 86_399), ("t", 0, 7, 86_400), ("t", 1, 5, 0)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, s long")
+    counts = cdc.delivery_counts(records.withColumn("timestamp", F.timestamp_seconds("s")), "log")
+    got = {(r["partition"], r["day"].day): (r["deliveries"], r["records"], r["copies"]) for r in counts.collect()}
+    assert got == {(0, 1): (4, 2, 2), (0, 2): (1, 1, 0), (1, 1): (1, 1, 0)}
+
+
+def test_lakehouse_build_keeps_test_results(spark, small_dir, tmp_path):
+    from lakeloom.plans import lakehouse
+
+    built = lakehouse.lakehouse_build(spark, small_dir, str(tmp_path / "lake"))
+    expected = lakehouse.lakehouse_data_tests(spark, small_dir)
+    assert sorted(built["tests"].collect()) == sorted(expected.collect())
+    assert sorted(built["pairs"].collect()) == sorted(lakehouse.user_latest_payments(spark, small_dir).collect())
+    assert built["manifest"].count() == 4

@@ -38,7 +38,7 @@ def test_export_writes_zstd_and_dry_run_writes_nothing(spark, tmp_path):
     relations = {("lake", "customers"): _customers(spark), ("lake", "other"): _customers(spark).limit(1)}
     manifest = export_relations(spark, relations, str(tmp_path / "out"), table_pattern="cust%").collect()
     assert [(r["relation"], r["row_count"], r["exported"]) for r in manifest] == [("customers", 3, True)]
-    files = glob.glob(str(tmp_path / "out" / "customers.parquet" / "*.parquet"))
+    files = glob.glob(str(tmp_path / "out" / "lake" / "customers.parquet" / "*.parquet"))
     groups = [pq.ParquetFile(f).metadata for f in files]
     codecs = {m.row_group(0).column(0).compression for m in groups if m.num_row_groups}
     assert codecs == {"ZSTD"}
@@ -46,6 +46,12 @@ def test_export_writes_zstd_and_dry_run_writes_nothing(spark, tmp_path):
     assert {r["exported"] for r in dry} == {False} and not os.path.exists(tmp_path / "dry")
 
 
+def test_exports_of_one_name_in_two_schemas_stay_apart(spark, tmp_path):
+    relations = {("a", "t"): _customers(spark), ("b", "t"): _customers(spark).limit(1)}
+    manifest = export_relations(spark, relations, str(tmp_path)).collect()
+    assert [spark.read.parquet(r["target"]).count() for r in manifest] == [3, 1]
+
+
 def test_copy_and_materialize(spark, tmp_path):
     source = str(tmp_path / "src")
     _customers(spark).write.parquet(source)
