@@ -233,8 +233,11 @@ def link_similar(
     roots = connected_components(similar)
     if checked.filter("NOT similar").limit(1).count():
         # A refuted pair may have stood in for others: look at all pairs between the classes found so far.
+        # Only sets that were in a pair themselves can have been left out of another one.
         classes = roots.select(F.col("node").alias("key"), "root")
-        open_lists = lists.join(classes, "key", "left").withColumn("known", F.coalesce("root", "key")).drop("root")
+        paired = checked.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        paired = paired.join(classes, "key", "left").select("key", F.coalesce("root", "key").alias("known"))
+        open_lists = lists.join(paired, "key")
         pairs = _candidates(open_lists, threshold, tie=False).join(checked, ["a", "b"], "left_anti").checkpoint()
         more = _checked(pairs, sets, texts.select("text", "text_hash"), width, threshold).filter("similar")
         roots = connected_components(similar.select("a", "b").unionAll(more.select("a", "b")))
