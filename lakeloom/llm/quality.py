@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.labelled import sample_labels
 from lakeloom.llm.shingles import AS_IS, mix, word_hashes
-from lakeloom.llm.textbytes import padded_blocks, segment_sums
+from lakeloom.llm.textbytes import SMALL_BLOCK, padded_blocks, segment_sums
 from lakeloom.session import ensure_checkpoint_dir
 
 BUCKETS = 1 << 14
@@ -38,7 +38,7 @@ _CLASSES = _piece_classes()
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of the words and word pairs of runs of texts, with each text's end."""
-    for data, _, ends in padded_blocks(texts, 1):
+    for data, _, ends in padded_blocks(texts, 1, SMALL_BLOCK):
         start, words = word_hashes(data, _CLASSES, AS_IS)
         cuts = np.searchsorted(start, ends)
         first = np.zeros(len(words) + 1, dtype=bool)

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from lakeloom.llm.textbytes import padded_blocks
+from lakeloom.llm.textbytes import SMALL_BLOCK, padded_blocks
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -66,7 +66,7 @@ def word_hashes(
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's set as a sorted array of distinct unsigned 64-bit hashes."""
-    for data, _, ends in padded_blocks(texts, 1):
+    for data, _, ends in padded_blocks(texts, 1, SMALL_BLOCK):
         start, words = word_hashes(data)
         rolled = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
         for i in range(width):

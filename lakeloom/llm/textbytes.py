@@ -8,13 +8,14 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
+SMALL_BLOCK = 1 << 19  # for work that holds many numbers for each byte
 SPACE = 32
 
 
-def padded_blocks(texts: pa.Array, pad: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def padded_blocks(texts: pa.Array, pad: int, size: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Runs of texts as (bytes, starts, ends), with ``pad`` spaces put before each text.
 
-    A block holds some megabytes of whole texts, or one text if that is longer.
+    A block holds up to ``size`` bytes of whole texts, or one text if that is longer.
     NULL counts as an empty text.
     """
     texts = texts.cast(pa.large_binary())
@@ -25,7 +26,7 @@ def padded_blocks(texts: pa.Array, pad: int) -> Iterator[tuple[np.ndarray, np.nd
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
         lengths = np.diff(offsets[first : last + 1])
         ends = np.cumsum(lengths + pad)
