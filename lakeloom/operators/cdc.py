@@ -193,11 +193,13 @@ def snapshot_diff(
     following = extract_times.withColumn(
         "_next", F.lead("_ts").over(Window.orderBy("_ts"))
     ).where(F.col("_next").isNotNull())
+    # Broadcast, because a shuffle on the extract time would send each extract to one task.
+    following = F.broadcast(following)
 
     old_side = rows.join(following, "_ts").select(
         F.col("_next").alias("_pair"), "_row", F.lit(1).alias("_old"), F.lit(0).alias("_new")
     )
-    new_side = rows.join(following.select(F.col("_next").alias("_ts")), "_ts").select(
+    new_side = rows.join(F.broadcast(following.select(F.col("_next").alias("_ts"))), "_ts").select(
         F.col("_ts").alias("_pair"), "_row", F.lit(0).alias("_old"), F.lit(1).alias("_new")
     )
     sides = (

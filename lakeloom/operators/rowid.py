@@ -30,14 +30,13 @@ def with_position(
 
     Equal sort keys may all land in one range partition; callers that expect
     a heavily repeated key should add a tie-breaking column to ``order``.
+    ``partitions`` defaults to the session's number of shuffle partitions.
     The per-partition offset table has one row per range partition, so its
     broadcast is bounded by the partition count.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    # As many range partitions as the input has splits (or shuffle partitions,
-    # if more), so each sorted partition stays about the size of an input split.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions(), 1)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     numbered = (
         df.repartitionByRange(n, *cols)

@@ -342,11 +342,22 @@ def relation_export(
     table_pattern: str = "%",
     enabled: bool = True,
 ) -> DataFrame:
-    """Export every matching lakehouse relation to ZSTD Parquet; returns the manifest."""
+    """Export every matching lakehouse relation to ZSTD Parquet; returns the manifest.
+
+    Where the latest payments are exported, the pairs are built from the written
+    files, so the window runs once.
+    """
     dest = dest or work_dir(spark, "relation_export")
-    return export_relations(
-        spark, lakehouse_relations(spark, tables_dir), dest, schema_pattern, table_pattern, enabled
-    )
+    relations = lakehouse_relations(spark, tables_dir)
+    options = (dest, schema_pattern, table_pattern, enabled)
+    latest = ("lakehouse", "latest_payments_per_user")
+    manifest = export_relations(spark, {latest: relations.pop(latest)}, *options)
+    written = manifest.where("exported").first()
+    if written:
+        relations[("lakehouse", "user_latest_payments")] = cdc.user_latest_payments(
+            relations[("lakehouse", "user_cdc")], spark.read.parquet(written["target"])
+        )
+    return manifest.unionByName(export_relations(spark, relations, *options))
 
 
 def model_tests(latest: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -391,24 +402,15 @@ def lakehouse_build(spark: SparkSession, tables_dir: str, dest: str) -> dict[str
     """Build the models, test them and export every relation.
 
     Returns ``{"pairs", "tests", "manifest"}``.  Each model is written once,
-    straight to its export files: the second one and the tests read the stored
-    first one, so the window runs once.  The test results are kept in
-    ``<dest>/tests``.
+    straight to its export files, which the tests read.  The test results are
+    kept in ``<dest>/tests``.
     """
-    relations = lakehouse_relations(spark, tables_dir)
-    export_dir = f"{dest.rstrip('/')}/export"
-
-    def export(name: str, relation: DataFrame) -> tuple[DataFrame, DataFrame]:
-        written = export_relations(spark, {("lakehouse", name): relation}, export_dir)
-        return written, spark.read.parquet(written.first()["target"])
-
-    latest_manifest, latest = export("latest_payments_per_user", relations[("lakehouse", "latest_payments_per_user")])
-    users = relations[("lakehouse", "user_cdc")]
-    pairs_manifest, pairs = export("user_latest_payments", cdc.user_latest_payments(users, latest))
-    model_tests(latest, pairs).write.mode("append").parquet(f"{dest.rstrip('/')}/tests")
-    logs = {key: df for key, df in relations.items() if key[1].endswith("_cdc")}
-    manifest = latest_manifest.unionByName(pairs_manifest).unionByName(export_relations(spark, logs, export_dir))
-    return {"pairs": pairs, "tests": spark.read.parquet(f"{dest.rstrip('/')}/tests"), "manifest": manifest}
+    dest = dest.rstrip("/")
+    manifest = relation_export(spark, tables_dir, f"{dest}/export")
+    targets = {row["relation"]: row["target"] for row in manifest.collect()}  # one row per relation
+    latest, pairs = (spark.read.parquet(targets[name]) for name in ("latest_payments_per_user", "user_latest_payments"))
+    model_tests(latest, pairs).write.mode("append").parquet(f"{dest}/tests")
+    return {"pairs": pairs, "tests": spark.read.parquet(f"{dest}/tests"), "manifest": manifest}
 
 
 def lakehouse_refresh(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:

@@ -212,8 +212,16 @@ def shop_relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]
 
 
 def shop_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Runs the shop's twenty column tests on the staging relations and marts."""
-    return shop_tests(shop_relations(spark, tables_dir))
+    """Runs the shop's twenty column tests on the staging relations and marts.
+
+    The marts are written first, so that each is built once for all its tests.
+    """
+    relations = shop_relations(spark, tables_dir)
+    folder = work_dir(spark, "shop_data_tests")
+    for name in ("customers", "orders"):
+        relations[name].write.parquet(f"{folder}/{name}")
+        relations[name] = spark.read.parquet(f"{folder}/{name}")
+    return shop_tests(relations)
 
 
 def _test_sql() -> str:

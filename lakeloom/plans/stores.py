@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.plans.shop import orders_mart
-from lakeloom.session import work_dir
-from lakeloom.sources.export import copy_table, materialize, same_rows
+from lakeloom.session import ensure_checkpoint_dir, work_dir
+from lakeloom.sources.export import copy_table, materialize, rows_fingerprint
 from lakeloom.sources.tables import table_path
 
 
@@ -21,11 +21,14 @@ def table_copy(spark: SparkSession, tables_dir: str, dest: str | None = None) ->
 def model_materialize(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Store the orders mart as a view, a managed table and Parquet files; check each read-back."""
     dest = dest or work_dir(spark, "model_materialize")
-    model = orders_mart(spark, tables_dir)
+    ensure_checkpoint_dir(spark)
+    model = orders_mart(spark, tables_dir).checkpoint()  # built once for all stores
+    expected = rows_fingerprint(model)
     rows = []
     for kind, path in (("view", None), ("table", None), ("files", f"{dest}/orders_mart")):
         stored = materialize(model, "lakeloom_orders_mart" if kind != "files" else "orders_mart", kind, path)
-        rows.append((kind, stored.count(), same_rows(stored, model)))
+        found = rows_fingerprint(stored)
+        rows.append((kind, found[0], found == expected and stored.dtypes == model.dtypes))
         if kind == "view":
             spark.catalog.dropTempView("lakeloom_orders_mart")
     return spark.createDataFrame(rows, "kind string, row_count bigint, matches boolean")
