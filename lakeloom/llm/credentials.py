@@ -5,7 +5,9 @@ keys, access key identifiers, and long hexadecimal strings.  Other parts are
 weak: names of accounts, random-looking tokens and endpoints turn up in harmless
 text.  They are reported only when a complementary part (a secret for an
 identifier or endpoint, and either of these for a secret) lies within reach in
-the same line, found by an interval join of the parts of each text.
+the same block of lines, found by an interval join of the parts of each text.
+Blank lines and section headers such as ``[production]`` end a block: settings
+files put the parts of one credential on neighbouring lines.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ IDENTIFIER = r"""(?i:(client_?id|account|user(?:name)?|login))["']?\x20*[:=]\x20
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 ENDPOINT = r"""(?<![A-Za-z])[A-Za-z]{2,10}://[^\s"'<>]{3,}"""
 REACH = 200  # characters between linked parts
+BLOCK_END = r"\n[\x20\t\r]*(?:\[[^\n]*\][\x20\t\r]*(?:[#;][^\n]*)?)?\n"  # a blank line or a section header
 
 _ROLES = {"access": "identifier", "identifier": "identifier", "endpoint": "endpoint"}  # all other kinds are secrets
 
@@ -55,14 +58,14 @@ def _is_secret(span: Column) -> Column:
 
 
 def linked(text: Column, strong: Column, weak: Column, reach: int = REACH) -> Column:
-    """Weak spans outside strong ones that have a complementary part within reach and no line break between."""
+    """Weak spans outside strong ones that have a complementary part within reach in the same block of lines."""
     apart = F.filter(weak, lambda w: ~F.exists(strong, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
     parts = F.concat(strong, apart)
 
     def joins(w: Column, p: Column) -> Column:
         low, high = F.least(w["end"], p["end"]), F.greatest(w["start"], p["start"])
         near = (high >= low) & (high - low <= reach) & (_is_secret(w) != _is_secret(p))
-        return near & ~F.substring(text, low + 1, high - low).contains("\n")
+        return near & ~F.substring(text, low + 1, high - low).rlike(BLOCK_END)
 
     return F.filter(apart, lambda w: F.exists(parts, lambda p: joins(w, p)))
 
