@@ -8,7 +8,8 @@ that the term discloses,
 
     log(p(term, value) / (p(term) p(value))) / -log(p(value)),
 
-and terms at or above a threshold are generalised along with the value.
+and terms at or above a threshold are generalised along with the value, wherever
+they stand in a text that holds the value.
 """
 
 from __future__ import annotations
@@ -60,7 +61,10 @@ def protected_spans(text: Column) -> Column:
 
 
 def _nearby_terms(rows: DataFrame, reach: int) -> DataFrame:
-    """One row per protected value and term near it: (key, value, term, start, end, context)."""
+    """One row per protected value and term near it: (key, value, context, term).
+
+    A side of a value without terms gives one row whose term is NULL, so that every text is listed with all its values.
+    """
     spans = rows.filter(F.size("spans") > 0).select("key", "text", F.explode("spans").alias("x"))
     low = F.greatest(F.col("x.start") - reach, F.lit(0))
     sides = F.array(
@@ -68,15 +72,25 @@ def _nearby_terms(rows: DataFrame, reach: int) -> DataFrame:
         F.struct(F.col("x.end").alias("at"), F.substring(F.col("text"), F.col("x.end") + 1, F.lit(reach)).alias("part")),
     )
     near = spans.select("key", F.lower("x.value").alias("value"), F.explode(sides).alias("side"), F.xxhash64(sides["part"]).alias("context"))
-    terms = near.select("key", "value", "context", "side", F.explode(match_spans(F.col("side.part"), TERM)).alias("t"))
-    # A term cut off by the edge of the reach is no whole word.
-    cut_left = (F.col("side.at") > 0) & (F.col("t.start") == 0)
-    cut_right = (F.col("t.end") == F.length("side.part")) & (F.length("side.part") == reach)
-    whole = terms.filter(~(cut_left | cut_right))
-    start = F.col("side.at") + F.col("t.start")
-    return whole.select(
-        "key", "value", "context", F.lower("t.value").alias("term"), start.alias("start"), (start + F.length("t.value")).alias("end")
-    )
+
+    def whole(term: Column) -> Column:
+        """A term cut off by the edge of the reach is no whole word."""
+        cut_left = (F.col("side.at") > 0) & (term["start"] == 0)
+        cut_right = (term["end"] == F.length("side.part")) & (F.length("side.part") == reach)
+        return ~(cut_left | cut_right)
+
+    terms = F.transform(F.filter(match_spans(F.col("side.part"), TERM), whole), lambda t: F.lower(t["value"]))
+    return near.select("key", "value", "context", F.explode_outer(terms).alias("term"))
+
+
+def term_spans(text: Column, terms: Column) -> Column:
+    """Spans of all places where a text holds one of the given lower-case terms, also as part of a compound or possessive."""
+    # The text's own spellings are added for letters whose lower case does not match them.
+    spelled = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))), lambda x: F.array_contains(terms, F.lower(x)))
+    words = F.transform(F.array_union(terms, spelled), lambda x: F.struct((-F.length(x)).alias("size"), x.alias("word")))
+    longest_first = F.array_join(F.array_sort(words)["word"], "|")
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}])(?:"), longest_first, F.lit(r")(?![\p{L}\p{M}])"))
+    return of_kind(match_spans(text, pattern), "term", 4)
 
 
 def disclosing_terms(near: DataFrame, texts: DataFrame, threshold: float, support: int) -> DataFrame:
@@ -85,6 +99,7 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, threshold: float, suppor
     A pair must be found together in ``support`` different surroundings, so that
     copies of one text prove nothing.  Term counts cover all documents.
     """
+    near = near.filter("term IS NOT NULL")
     pairs = near.groupBy("value", "term").agg(F.count_distinct("context").alias("together")).filter(F.col("together") >= support)
     values = near.groupBy("value").agg(F.count_distinct("context").alias("n_value"))
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
@@ -104,7 +119,7 @@ def find_personal_data(
     """The rows of ``docs`` with a struct column ``found``: ``protected`` spans, and all ``spans`` with disclosing terms.
 
     Spans are structs of start, rank, end, kind and value; terms have the kind
-    ``term``.  NULL and empty texts have none, and equal texts have equal spans.
+    ``term`` and are marked in the whole text, except inside protected values.  NULL and empty texts have none, and equal texts have equal spans.
     Only built-in functions run.  A column of the input named ``found`` is
     replaced.  Terms near protected values, and those found to disclose them, are
     written to the session's shared work folder: they are used several times, and
@@ -116,14 +131,20 @@ def find_personal_data(
     folder = work_dir(spark, "disclosing-terms")
     _nearby_terms(rows, reach).write.parquet(f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    places = near.join(disclosing_terms(near, rows.select("text"), threshold, support), ["value", "term"])
-    span = F.struct("start", F.lit(4).alias("rank"), "end", F.lit("term").alias("kind"), F.col("term").alias("value"))
-    places.groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("terms")).write.parquet(f"{folder}/places")
-    terms = spark.read.parquet(f"{folder}/places").select(F.col("key").alias("_key"), "terms")
+    telling = disclosing_terms(near, rows.select("text"), threshold, support).groupBy("value").agg(F.collect_set("term").alias("terms"))
+    holders = near.select("key", "value").distinct().join(telling, "value")
+    holders = holders.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
+    holders.write.parquet(f"{folder}/holders")
+    terms = spark.read.parquet(f"{folder}/holders").select(F.col("key").alias("_key"), "terms")
     packed = docs.select(F.struct(*[c for c in docs.columns if c != "found"]).alias("row"), text.alias("text"))
     packed = packed.withColumn("protected", protected_spans(F.col("text")))
     joined = packed.join(terms, F.xxhash64("text") == F.col("_key"), "left")
-    spans = F.when(F.col("terms").isNull(), F.col("protected")).otherwise(in_order(F.col("protected"), F.col("terms")))
+
+    def outside(term: Column) -> Column:
+        return ~F.exists("protected", lambda p: (p["start"] <= term["start"]) & (term["end"] <= p["end"]))
+
+    marked = in_order(F.col("protected"), F.filter(term_spans(F.col("text"), F.col("terms")), outside))
+    spans = F.when(F.col("terms").isNull(), F.col("protected")).otherwise(marked)
     return joined.select("row.*", F.struct("protected", spans.alias("spans")).alias("found"))
 
 

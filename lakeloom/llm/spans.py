@@ -16,9 +16,10 @@ SPAN = "struct<start:int,end:int,value:string>"
 KIND_SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
 
 
-def match_spans(text: Column, pattern: str, needs: str | None = None) -> Column:
+def match_spans(text: Column, pattern: str | Column, needs: str | None = None) -> Column:
     """Leftmost non-overlapping matches of a pattern in a non-NULL text, in order.
 
+    The pattern may be a column, so that each text is searched for its own words.
     ``needs`` may name a quicker pattern that every text with a wanted match
     contains; other texts then give no spans without being cut up.
     """
@@ -35,7 +36,8 @@ def match_spans(text: Column, pattern: str, needs: str | None = None) -> Column:
 
     # The last piece follows the last match and has no value of its own.
     found = F.aggregate(pieces, begin, add, lambda seen: F.filter(seen["spans"], lambda x: x["value"].isNotNull()))
-    return F.when(text.rlike(needs or pattern), found).otherwise(F.array().cast(f"array<{SPAN}>"))
+    wanted = pattern if needs is None else needs
+    return F.when(F.rlike(text, F.lit(wanted)), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def of_kind(spans: Column, kind: str, rank: int, keep: Callable[[Column], Column] | None = None) -> Column:
