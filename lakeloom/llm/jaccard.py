@@ -11,6 +11,8 @@ classes are looked at again.  Candidates are then checked on their whole sets.
 Shingles of many texts make long lists.  They are left out for texts that keep
 enough other shingles in the index, which any similar text then shares; texts
 made up mostly of such shingles are compared through the long lists as well.
+Those are cut into blocks by set size, and every two blocks with similar sizes
+are compared apart from the others, so that no task holds a whole list.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.components import connected_components
@@ -27,6 +29,7 @@ from lakeloom.llm.shingles import mix, shingle_sets
 from lakeloom.session import ensure_checkpoint_dir, work_dir
 
 LONG_LIST = 50  # sets in a list from which on it is left out where possible
+BLOCK = 2048  # sets in a block of a list
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes that are sent to every executor; beyond that they are shuffled
 _SKETCH = 1024  # bits
 _FINE_SKETCH = 16_384  # bits, for sets that fill the short sketch
@@ -71,7 +74,7 @@ def set_table(texts: DataFrame, width: int, prefix_share: float, spare_share: fl
 
 
 def _index_lists(sets: DataFrame, prefix_share: float, folder: str) -> DataFrame:
-    """Rows (token, key, n, place, sketch) of all lists that hold two sets or more."""
+    """Rows (token, sets, key, n, place, sketch) of all lists that hold two sets or more."""
     spark = sets.sparkSession
     entries = sets.select("key", F.posexplode("first").alias("place", "token"))
     counts = entries.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
@@ -84,7 +87,32 @@ def _index_lists(sets: DataFrame, prefix_share: float, folder: str) -> DataFrame
     spare = sets.select("key", F.floor(size * (1 - prefix_share)).alias("spare"))
     crowded = long.groupBy("key").agg(F.count("*").alias("long")).join(spare, "key").filter("long >= spare").select("key")
     kept = short.unionByName(long.join(crowded, "key", "left_semi"))
-    return kept.join(sets.select("key", "n", "sketch"), "key").select("token", "key", "n", "place", "sketch")
+    return kept.join(sets.select("key", "n", "sketch"), "key").select("token", "sets", "key", "n", "place", "sketch")
+
+
+def _in_blocks(lists: DataFrame, threshold: float) -> DataFrame:
+    """The rows of the lists with columns ``part`` and ``second``, repeated for each part they are compared in.
+
+    A list of up to ``BLOCK`` sets is one part.  Longer ones are cut into blocks of about
+    that many sets in order of size, where a hash deals out sets of equal size.  A part is
+    one block, or two whose sizes can match; the sets of the larger one are then ``second``.
+    """
+    whole = lists.filter(F.col("sets") <= BLOCK).drop("sets")
+    whole = whole.withColumn("part", F.lit(0).cast("long")).withColumn("second", F.lit(False))
+    long = lists.filter(F.col("sets") > BLOCK).drop("sets")
+    sizes = long.groupBy("token", "n").agg(F.count("*").alias("equal"))
+    smaller = F.sum("equal").over(Window.partitionBy("token").orderBy("n")) - F.col("equal")
+    rank = F.col("smaller") + F.pmod(F.xxhash64("key"), F.col("equal"))
+    dealt = long.join(sizes.withColumn("smaller", smaller), ["token", "n"]).withColumn("block", F.floor(rank / BLOCK))
+    blocks = dealt.groupBy("token", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    low = blocks.select("token", F.col("block").alias("low"), "most")
+    high = blocks.select("token", F.col("block").alias("high"), "least")
+    match = (F.col("low") <= F.col("high")) & (F.col("least") <= F.floor(F.col("most") / threshold + 1e-9))
+    parts = low.join(high, "token").filter(match)
+    parts = parts.select("token", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("block"))
+    part = F.shiftleft("low", 32) + F.col("high")
+    parts = parts.select("token", "block", part.alias("part"), (F.col("block") > F.col("low")).alias("second"))
+    return whole.unionByName(dealt.join(parts, ["token", "block"]).select(*whole.columns))
 
 
 def _root(parent: dict[int, int], x: int) -> int:
@@ -103,17 +131,20 @@ def _candidates(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
     def pairs_of(rows: pa.Table, bounds: np.ndarray, parent: dict[int, int], seen: set[tuple[int, int]]) -> Iterator[tuple[int, int]]:
         keys, known = rows["key"].to_numpy(), rows["known"].to_numpy()
         n, place = rows["n"].to_numpy().astype(np.int64), rows["place"].to_numpy().astype(np.int64)
+        second = rows["second"].to_numpy()
         sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, _SKETCH // 64)
         for low, high in bounds:
             own = keys[low:high].tolist()
             if len({_root(parent, x) for x in own}) == 1:
                 continue
             block = low + np.searchsorted(n[low:high], np.floor(n[low:high] / threshold + 1e-9), side="right")
-            for i in range(low, high - 1):
-                end = int(block[i - low])
-                if end <= i + 1:
+            # Sets of two blocks are compared across only: each block is a part of its own as well.
+            other_block = low + int(np.argmax(second[low:high])) if second[high - 1] else low
+            for i in range(low, other_block if second[high - 1] else high - 1):
+                begin, end = max(i + 1, other_block), int(block[i - low])
+                if end <= begin:
                     continue
-                j = np.arange(i + 1, end)
+                j = np.arange(begin, end)
                 shared = np.ceil((n[i] + n[j]) * (threshold / (1 + threshold)) - 1e-9)
                 room = np.minimum(place[i], place[j]) + np.minimum(n[i] - place[i], n[j] - place[j])
                 j = j[(room >= shared) & (known[j] != known[i])]
@@ -142,8 +173,9 @@ def _candidates(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
                 continue
             if batch is not None and rest is not None:
                 rows = pa.concat_tables([rest, rows])
-            token = rows["token"].to_numpy()
-            cuts = np.concatenate(([0], np.flatnonzero(token[1:] != token[:-1]) + 1, [len(token)]))
+            token, part = rows["token"].to_numpy(), rows["part"].to_numpy()
+            cuts = np.flatnonzero((token[1:] != token[:-1]) | (part[1:] != part[:-1])) + 1
+            cuts = np.concatenate(([0], cuts, [len(token)]))
             if batch is not None:  # the last list may go on in the next batch
                 rest, cuts = rows.slice(int(cuts[-2])), cuts[:-1]
             bounds = np.stack((cuts[:-1], cuts[1:]), axis=1)
@@ -153,8 +185,8 @@ def _candidates(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
 
     if "known" not in lists.columns:
         lists = lists.withColumn("known", F.col("key"))
-    ordered = lists.repartition("token").sortWithinPartitions("token", "n", "key")
-    found = ordered.select("token", "key", "n", "place", "known", "sketch").mapInArrow(search, "a long, b long")
+    ordered = _in_blocks(lists, threshold).repartition("token", "part").sortWithinPartitions("token", "part", "second", "n", "key")
+    found = ordered.select("token", "part", "second", "key", "n", "place", "known", "sketch").mapInArrow(search, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
