@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECTION = r"\n[ \t\r]*\n"
+SECTION = r"\n([ \t\r]*)\n"
 STRETCH, SHORT_STRETCH, SHORT = r"(?s).{1,64}", r"(?s).{1,8}", 128
 
 
@@ -28,7 +28,10 @@ def fingerprint(text: Column) -> Column:
     def section(part: Column) -> Column:
         return F.array_join(F.transform(F.split(part, "\n", -1), paragraph), ";")
 
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), SECTION, -1), section)
+    text = F.coalesce(text, F.lit(""))
+    parts = F.arrays_zip(F.split(text, SECTION, -1).alias("own"), F.regexp_extract_all(text, F.lit(SECTION), F.lit(1)).alias("blank"))
+    # White space on the blank line after a section counts as the section's last paragraph.
+    sections = F.transform(parts, lambda x: section(F.concat(x["own"], F.when(x["blank"] != "", F.concat(F.lit("\n"), x["blank"])).otherwise(""))))
     return F.transform(F.array(sections), lambda own: F.concat(root(own), F.lit(":"), F.array_join(own, "/")))[0]
 
 
