@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.bpe import encode_documents
+from lakeloom.llm.credentials import find_secrets
+from lakeloom.llm.filter_audit import audit_filters
 from lakeloom.llm.jaccard import link_similar
 from lakeloom.llm.labelled import is_in_part
 from lakeloom.llm.language import predict_language, train_language_model
 from lakeloom.llm.mixing import mix_sources
 from lakeloom.llm.neighbours import nearest_neighbours
+from lakeloom.llm.packing import cut_documents, pack_pieces
 from lakeloom.llm.privacy import find_personal_data
 from lakeloom.llm.quality import resample, train_importance
-from lakeloom.llm.credentials import find_secrets
 from lakeloom.llm.spans import count_kind, listed
 from lakeloom.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from lakeloom.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -96,3 +99,19 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the mixture of sources uses, in which block and on which pass."""
     mixed = mix_sources(_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "source", "mix.block", "mix.pass", "mix.place")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components of the distinct embeddings, each with variance 1."""
+    return whiten(_table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in each of the 120 orders of applying them."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_pieces(cut_documents(_table(spark, tables_dir, "documents"), tokenizer, with_ids=False))
