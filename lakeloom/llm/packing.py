@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,14 +24,14 @@ from pyspark.sql import functions as F
 from lakeloom.session import ensure_checkpoint_dir
 
 GROUP = 32_768  # pieces packed together; fewer waste more, more take longer
-_KNOWN = 200_000  # words whose ids a worker remembers
+_KNOWN = 1_000_000  # words whose ids a worker remembers, from one task to the next
 _BLOCK = 1 << 21  # characters of whole texts encoded together
 
 
 class WordEncoder:
     """Token ids of texts under a ``tokenizers`` file whose tokens never reach over white space.
 
-    Texts are cut at blanks, tabs and line ends, and each distinct piece is encoded once.
+    Texts are cut at blanks, tabs and line feeds, and each distinct piece is encoded once.
     Names of special tokens are ordinary text.
     """
 
@@ -53,13 +55,12 @@ class WordEncoder:
             new = list(words)
         encoded = [one.ids for one in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         self._number.update(zip(new, range(len(self._number), len(self._number) + len(new))))
-        self._ids = np.concatenate([self._ids, *[np.array(ids, np.uint32) for ids in encoded]])
-        lengths = np.array([len(ids) for ids in encoded], np.int64)
-        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(lengths)))
+        self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
+        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [text.translate(_BLANKS).split(" ") for text in texts]
+        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
         words = [word for text in split for word in text]
         self._learn(set(words))
         number = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
@@ -71,7 +72,7 @@ class WordEncoder:
         return np.split(ids, ends[last_words][:-1]) if texts else []
 
 
-_BLANKS = str.maketrans("\t\n\r", "   ")
+_encoder = lru_cache(maxsize=1)(WordEncoder)
 
 
 def _blocks(texts: list[str]) -> Iterator[list[str]]:
@@ -102,7 +103,7 @@ def cut_documents(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             low = 0
