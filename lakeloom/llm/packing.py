@@ -72,7 +72,9 @@ class WordEncoder:
         return np.split(ids, ends[last_words][:-1]) if texts else []
 
 
-_encoder = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def _blocks(texts: list[str]) -> Iterator[list[str]]:
