@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators import cdc
+from lakeloom.operators import cdc, history
 from lakeloom.session import work_dir
 from lakeloom.sources.export import export_relations
 from lakeloom.sources.tables import read_table, scan_parquet_glob
@@ -416,3 +416,57 @@ def lakehouse_build(spark: SparkSession, tables_dir: str, dest: str) -> dict[str
 def lakehouse_refresh(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Whole lakehouse build; returns the user/latest-payment pairs (name, amount)."""
     return lakehouse_build(spark, tables_dir, dest or work_dir(spark, "lakehouse_refresh"))["pairs"]
+
+
+# --- history -----------------------------------------------------------------------
+
+
+def payment_user_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment change with its user's name and address as they stood when it was committed."""
+    return history.payments_with_users(payment_log(spark, tables_dir), user_log(spark, tables_dir))
+
+
+PAYMENT_USER_AS_OF_SQL = """
+WITH p AS (
+  SELECT DISTINCT "offset", value.after.id AS payment_id, value.after.user_id AS user_id, value.after.amount AS amount,
+         value.source.ts_ms AS ms FROM payment_cdc WHERE value.after.id IS NOT NULL),
+u AS (SELECT coalesce(value.after.id, value.before.id) AS id, value.source.ts_ms AS ms, value.source.lsn AS lsn,
+             "offset" AS place, value.op AS op, value.after AS a FROM user_cdc),
+j AS (SELECT p.*, u.op, u.a, row_number() OVER (PARTITION BY p."offset"
+             ORDER BY u.ms DESC NULLS LAST, u.lsn DESC NULLS LAST, u.place DESC NULLS LAST) AS rn
+      FROM p LEFT JOIN u ON u.id = p.user_id AND u.ms <= p.ms)
+SELECT "offset", payment_id, user_id, amount, make_timestamp(ms * 1000) AS committed_at,
+       CASE WHEN op <> 'd' THEN a.name END AS user_name, CASE WHEN op <> 'd' THEN a.address END AS user_address
+FROM j WHERE rn = 1
+"""
+
+
+def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity intervals of every user row, from the full extracts and the change log together."""
+    extracts = read_table(spark, tables_dir, "user_extracts")
+    return history.validity_intervals(extracts, user_log(spark, tables_dir), USER_FIELDS)
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose replayed row differs from the source's own full extract, for every extract."""
+    extracts = read_table(spark, tables_dir, "user_extracts")
+    return history.reconcile(extracts, user_log(spark, tables_dir), USER_FIELDS)
+
+
+SOURCE_RECONCILIATION_SQL = """
+WITH t AS (SELECT DISTINCT extract_ts FROM user_extracts
+           WHERE epoch_ms(extract_ts) > (SELECT min(value.source.ts_ms) FROM user_cdc)),
+c AS (SELECT t.extract_ts, coalesce(value.after.id, value.before.id) AS id, value.op AS op,
+             CASE WHEN value.op <> 'd' THEN value.after END AS a,
+             row_number() OVER (PARTITION BY t.extract_ts, coalesce(value.after.id, value.before.id)
+                                ORDER BY value.source.lsn DESC, "offset" DESC) AS rn
+      FROM t JOIN user_cdc ON value.source.ts_ms < epoch_ms(t.extract_ts)
+      WHERE coalesce(value.after.id, value.before.id) IS NOT NULL),
+l AS (SELECT extract_ts, id, a.name AS name, a.email AS email, a.address AS address FROM c WHERE rn = 1 AND op <> 'd'),
+e AS (SELECT DISTINCT extract_ts, id, name, email, address FROM user_extracts SEMI JOIN t USING (extract_ts)),
+n AS (SELECT extract_ts, id, count(*) AS n FROM e GROUP BY ALL)
+SELECT extract_ts, id, CASE WHEN l.id IS NULL THEN 'missing_in_log' WHEN n.id IS NULL THEN 'missing_in_extract'
+                            ELSE 'different' END AS kind
+FROM n FULL JOIN l USING (extract_ts, id) LEFT JOIN e USING (extract_ts, id, name, email, address)
+WHERE l.id IS NULL OR n.n IS DISTINCT FROM 1 OR e.extract_ts IS NULL
+"""
