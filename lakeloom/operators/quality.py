@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from lakeloom.functions.timeutil import utc_date
+
 RESULT_COLUMNS = [
     "table_name",
     "check_name",
@@ -195,6 +197,40 @@ def check_column_max(df: DataFrame, table_name: str, bounds: Mapping[str, tuple[
     return run_scalar_checks(df, table_name, column_max_checks(bounds))
 
 
+def check_days(
+    df: DataFrame,
+    table_name: str,
+    ts: str,
+    not_null: Sequence[str] = (),
+    unique: str | None = None,
+    ranges: Mapping[str, tuple[float, float]] | None = None,
+) -> DataFrame:
+    """Not-null, range and uniqueness checks of each UTC date's rows, from one scan.
+
+    One row per ``day``, ``check_name`` and ``column_name`` with ``row_count``, ``failures``
+    and ``status``.  Dates without rows have no results, and a date's results depend on
+    its own rows alone.  Counts are first taken per date and value of the unique
+    column, so that a busy date is spread over all tasks.
+    """
+    checks = [("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
+    checks += [("range", c, F.count_if(~F.col(c).between(lo, hi))) for c, (lo, hi) in (ranges or {}).items()]
+    value = F.lit(None) if unique is None else F.col(unique)
+    counts = [failing.alias(f"_{i}") for i, (_, _, failing) in enumerate(checks)]
+    by_value = df.groupBy(utc_date(F.col(ts)).alias("day"), value.alias("_value")).agg(F.count("*").alias("_rows"), *counts)
+    totals = [F.sum(f"_{i}").alias(f"_{i}") for i in range(len(checks))]
+    repeated = F.count_if(F.col("_value").isNotNull() & (F.col("_rows") > 1)).alias("_repeated")
+    by_day = by_value.groupBy("day").agg(F.sum("_rows").alias("row_count"), repeated, *totals)
+    results = [(name, column, f"_{i}") for i, (name, column, _) in enumerate(checks)]
+    results += [("unique", unique, "_repeated")] if unique is not None else []
+    rows = [
+        F.struct(F.lit(name).alias("check_name"), F.lit(column).alias("column_name"), F.col(count).alias("failures"))
+        for name, column, count in results
+    ]
+    return by_day.select(F.lit(table_name).alias("table_name"), "day", "row_count", F.inline(F.array(*rows))).withColumn(
+        "status", F.when(F.col("failures") == 0, "pass").otherwise("fail")
+    )
+
+
 def check_not_empty(df: DataFrame, table_name: str) -> DataFrame:
     """One result per table: ``failures`` holds the row count; an empty table fails."""
     check = ScalarCheck(

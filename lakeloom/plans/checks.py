@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.timeutil import shift_days, utc_date, utc_timestamp
+from lakeloom.functions.timeutil import shift_days, utc_timestamp
 from lakeloom.operators import quality
-from lakeloom.session import work_dir
+from lakeloom.sources.results import read_results, results_table, run_name, store_results
 from lakeloom.sources.tables import read_table
 
 AS_OF = "2024-04-01 00:00:00"
@@ -402,49 +402,73 @@ def sweep_tables(spark: SparkSession, tables: dict, run_ts: str) -> DataFrame:
     return _union(parts).withColumn("run_ts", utc_timestamp(run_ts))
 
 
-def store_results(results: DataFrame, target: str) -> DataFrame:
-    """Append check results to the results table at ``target``; returns what was appended.
-
-    The table is partitioned by the UTC date of ``run_ts``, so reports over
-    recent runs read only recent partitions however long the history grows.
-    """
-    results.withColumn("run_date", utc_date(F.col("run_ts"))).write.mode("append").partitionBy(
-        "run_date"
-    ).parquet(target)
-    return results
-
-
-def read_results(spark: SparkSession, target: str) -> DataFrame:
-    """The results table written by ``store_results``, in its stored column order."""
-    return spark.read.parquet(target).drop("run_date")
-
-
-def store_sweep(spark: SparkSession, tables: dict, run_ts: str, target: str) -> None:
-    """Run the suite table by table and append the results to ``target``.
+def store_sweep(spark: SparkSession, tables: dict, run_ts: str, target: str, run: str = "sweep") -> None:
+    """Run the suite table by table and add the results to the results table at ``target``.
 
     A table that cannot be read or checked adds one error row with the whole
     message; the other tables' results are stored all the same.
     """
-    columns = ["table_name", "check_name", "column_name", "status", "metric", "failures", "message", "attributes", "run_ts"]
     for name, load in tables.items():
         try:
-            store_results(sweep_tables(spark, {name: load}, run_ts).select(*columns), target)
+            store_results(sweep_tables(spark, {name: load}, run_ts), target, run)
         except Exception as exc:
             failed = quality.suite_error(spark, name, f"{type(exc).__name__}: {exc}")
-            store_results(failed.withColumn("run_ts", utc_timestamp(run_ts)).select(*columns), target)
+            store_results(failed.withColumn("run_ts", utc_timestamp(run_ts)), target, run)
 
 
 def quality_sweep(spark: SparkSession, tables_dir: str, target: str | None = None, run_ts: str = AS_OF) -> DataFrame:
-    """Suite on every listed table, continuing past failures, appended to quality_check_results."""
-    target = target or f"{work_dir(spark, 'quality_sweep')}/quality_check_results"
+    """Suite on every listed table, continuing past failures, added to the lasting results table.
+
+    Returns this run's rows as stored.
+    """
+    target = target or results_table(spark)
+    run = run_name("sweep", tables_dir)
     loaders = {t: (lambda t=t: read_table(spark, tables_dir, t)) for t in SWEEP_TABLES}
-    store_sweep(spark, loaders, run_ts, target)
-    # The results table may hold earlier sweeps; return this run's rows.
-    stored = spark.read.parquet(target)
-    this_run = (F.col("run_date") == utc_date(utc_timestamp(run_ts))) & (F.col("run_ts") == utc_timestamp(run_ts))
-    return stored.where(this_run).select(
-        "table_name", "check_name", "column_name", "status", "metric", "failures", "message", "attributes", "run_ts"
-    )
+    store_sweep(spark, loaders, run_ts, target, run)
+    this_run = read_results(spark, target, run).where(F.col("run_ts") == utc_timestamp(run_ts))
+    return this_run.drop("day", "row_count")
+
+
+# --- daily runs --------------------------------------------------------------------
+
+DAILY_CHECKS = {
+    "user_cdc": {"not_null": ["value.after.id"], "unique": "offset", "ranges": {}},
+    "payment_cdc": {
+        "not_null": ["value.after.id", "value.after.user_id", "value.after.amount"],
+        "unique": "offset",
+        "ranges": {"value.after.amount": (0, 100)},
+    },
+}
+
+
+def daily_quality_run(spark: SparkSession, tables_dir: str, target: str | None = None, run_ts: str = AS_OF) -> DataFrame:
+    """Checks of each day's landed records, added to the lasting results table; returns this run's rows."""
+    target = target or results_table(spark)
+    run = run_name("daily", tables_dir)
+    for table, rules in DAILY_CHECKS.items():
+        found = quality.check_days(read_table(spark, tables_dir, table), table, "timestamp", **rules)
+        store_results(found.withColumn("run_ts", utc_timestamp(run_ts)), target, run)
+    this_run = read_results(spark, target, run).where(F.col("run_ts") == utc_timestamp(run_ts))
+    return this_run.select("table_name", "day", "check_name", "column_name", "row_count", "failures", "status")
+
+
+def _daily_sql(table: str, path: str, check: str, failing: str) -> str:
+    day = 'CAST("timestamp" AS DATE)'
+    return f"""SELECT '{table}' AS table_name, {day} AS day, '{check}' AS check_name, '{path}' AS column_name,
+  count(*) AS row_count, CAST({failing} AS BIGINT) AS failures FROM {table} GROUP BY {day}"""
+
+
+_DAILY_PARTS = [
+    *[_daily_sql(t, path, "not_null", f"count(*) - count({path})") for t, rules in DAILY_CHECKS.items() for path in rules["not_null"]],
+    _daily_sql("payment_cdc", "value.after.amount", "range", "count(*) FILTER (value.after.amount NOT BETWEEN 0 AND 100)"),
+    *[
+        _daily_sql(t, "offset", "unique", 'len(list_filter(map_values(histogram("offset")), lambda n: n > 1))')
+        for t in DAILY_CHECKS
+    ],
+]
+DAILY_QUALITY_RUN_SQL = (
+    "SELECT *, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (" + " UNION ALL ".join(_DAILY_PARTS) + ")"
+)
 
 
 def custom_sql_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,3 +174,37 @@ def test_sweep_results_append_and_return_only_this_run(spark, letters, tmp_path)
     stored = read_results(spark, target)
     assert stored.count() == 2 * 13 and "run_date" not in stored.columns
     assert os.path.isdir(os.path.join(target, "run_date=2024-04-01"))
+
+
+def test_daily_results_on_made_up_rows(spark):
+    import datetime as dt
+
+    from lakeloom.operators.quality import check_days
+
+    first, second = dt.datetime(2024, 3, 1, 23, 59), dt.datetime(2024, 3, 2)
+    rows = [(first, 1, 5), (first, 1, None), (first, 2, 101), (second, 1, 0), (second, None, 100), (second, None, 7)]
+    found = check_days(spark.createDataFrame(rows, "t timestamp, k int, v int"), "t", "t", ["v"], "k", {"v": (0, 100)})
+    results = {(r["day"].day, r["check_name"]): (r["row_count"], r["failures"], r["status"]) for r in found.collect()}
+    assert results == {
+        (1, "not_null"): (3, 1, "fail"),
+        (1, "range"): (3, 1, "fail"),
+        (1, "unique"): (3, 1, "fail"),
+        (2, "not_null"): (3, 0, "pass"),
+        (2, "range"): (3, 0, "pass"),
+        (2, "unique"): (3, 0, "pass"),
+    }
+
+
+def test_runs_share_one_lasting_table_without_doubling(spark, small_dir, tmp_path):
+    from lakeloom.plans.checks import daily_quality_run, quality_sweep
+    from lakeloom.sources.results import read_results
+
+    target = str(tmp_path / "results")
+    sweep = quality_sweep(spark, small_dir, target).count()
+    daily = daily_quality_run(spark, small_dir, target).count()
+    assert read_results(spark, target).count() == sweep + daily > 0
+    quality_sweep(spark, small_dir, target)  # the same runs again
+    daily_quality_run(spark, small_dir, target)
+    assert read_results(spark, target).count() == sweep + daily
+    later = daily_quality_run(spark, small_dir, target, run_ts="2024-04-02 00:00:00")
+    assert later.count() == daily and read_results(spark, target).count() == sweep + 2 * daily
