@@ -1,54 +1,90 @@
-"""Pairing streamed predictions with ground truth that arrives within a maximum delay."""
+"""Pairing streamed predictions with ground truth that arrives within a maximum delay.
+
+Both streams are kept by the UTC day of their event times.  A batch is paired with itself and with the
+days that its records can reach, so neither memory nor reading grows with the history,
+and no pair is lost however late or out of order its two records arrive.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.timeutil import MICROS_PER_DAY
+from lakeloom.functions.timeutil import MICROS_PER_DAY, utc_day_number
+from lakeloom.sources.tables import read_if_stored
+from lakeloom.streaming.capture import write_batch
 from lakeloom.streaming.store import run_until_caught_up
 
+_RECORD = "id bigint, model string, ts timestamp, value int"
 
-def pair_predictions(predictions: DataFrame, truth: DataFrame, max_delay_days: float = 3,
-                     lateness: str | None = None) -> DataFrame:
-    """Stream-stream inner join on id with label time in [prediction time, + ``max_delay_days``].
 
-    Labels later than ``max_delay_days`` (exact 24-hour days) never pair; repeated and corrected labels
-    each pair; every model's prediction pairs on its own.
+def pair(predictions: DataFrame, truth: DataFrame, max_delay_days: float = 3) -> DataFrame:
+    """Each prediction with each label of the same id from its own time up to ``max_delay_days`` later.
 
-    By default every pair comes out, in whatever order the records arrive; the
-    stream then keeps all records as state.  Where records are known to arrive at
-    most ``lateness`` (such as "30 days") behind the newest event time, naming it
-    lets Spark drop state that nothing can match any more; records later than
-    that are lost.
+    A day is exactly 24 hours.  Repeated and corrected labels each pair; every model's
+    prediction pairs on its own.
     """
-    p = predictions.select(F.col("id").alias("_pid"), "model", F.col("ts").alias("prediction_ts"), "prediction")
-    g = truth.select(F.col("id").alias("_gid"), F.col("ts").alias("label_ts"), "label")
-    if lateness is not None:
-        p, g = p.withWatermark("prediction_ts", lateness), g.withWatermark("label_ts", lateness)
-    # The interval bound (one calendar day looser than the delay, whatever the
-    # session time zone) is what Spark reads to drop state; the exact bound in
-    # microseconds decides which pairs are kept.
-    exact_delay = F.unix_micros(F.col("label_ts")) - F.unix_micros(F.col("prediction_ts"))
-    condition = (
-        (F.col("_pid") == F.col("_gid"))
-        & (F.col("label_ts") >= F.col("prediction_ts"))
-        & (F.col("label_ts") <= F.col("prediction_ts") + F.expr(f"INTERVAL {int(max_delay_days) + 1} DAYS"))
-        & (exact_delay <= F.lit(int(round(max_delay_days * MICROS_PER_DAY))))
-    )
-    return p.join(g, condition, "inner").select(
-        F.col("_pid").alias("id"), "model", "prediction_ts", "prediction", "label_ts", "label"
-    )
+    p = predictions.select(F.col("id").alias("_id"), "model", F.col("ts").alias("prediction_ts"), F.col("value").alias("prediction"))
+    g = truth.select("id", F.col("ts").alias("label_ts"), F.col("value").alias("label"))
+    delay = F.unix_micros("label_ts") - F.unix_micros("prediction_ts")
+    in_time = delay.between(0, int(round(max_delay_days * MICROS_PER_DAY)))
+    return p.join(g, (F.col("_id") == F.col("id")) & in_time).select("id", "model", "prediction_ts", "prediction", "label_ts", "label")
+
+
+class PairingStore:
+    """Predictions, labels and their pairs below one folder, the first two by day of event time."""
 
+    def __init__(self, spark: SparkSession, dest: str, max_delay_days: float = 3):
+        self.spark = spark
+        self.dest = dest.rstrip("/")
+        self.max_delay_days = max_delay_days
 
-def start_pairing(predictions: DataFrame, truth: DataFrame, dest: str, checkpoint: str, max_delay_days: float = 3,
-                  lateness: str | None = None):
-    """Append prediction/label pairs to Parquet at ``dest`` (exactly once through the file sink log)."""
-    writer = (
-        pair_predictions(predictions, truth, max_delay_days, lateness)
-        .writeStream.format("parquet")
-        .option("path", dest)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    def earlier(self, kind: str, days: set[int], batch_id: int) -> DataFrame:
+        """Records of a kind on some days from the batches before ``batch_id``; other days' files are not listed."""
+        stored = None
+        if days:
+            folders = ",".join(f"day={day}" for day in sorted(days))
+            stored = read_if_stored(self.spark, f"{self.dest}/{kind}/{{{folders}}}/batch=*", f"{_RECORD}, batch_id bigint")
+        if stored is None:
+            return self.spark.createDataFrame([], _RECORD)
+        return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch of records (kind, id, model, ts, value) and its pairs; a replayed batch changes nothing."""
+        batch = batch.where("id IS NOT NULL AND ts IS NOT NULL").withColumn("day", utc_day_number(F.col("ts"))).persist()
+        try:
+            days = [(row["kind"], row["day"]) for row in batch.select("kind", "day").distinct().collect()]
+            reach = range(math.ceil(self.max_delay_days) + 1)
+            label_days = {day + later for kind, day in days if kind == "predictions" for later in reach}
+            prediction_days = {day - later for kind, day in days if kind == "labels" for later in reach}
+            new = {kind: batch.where(F.col("kind") == kind).drop("kind", "day") for kind in ("predictions", "labels")}
+            known_labels = self.earlier("labels", label_days, batch_id).unionByName(new["labels"])
+            known_predictions = self.earlier("predictions", prediction_days, batch_id)
+            pairs = pair(new["predictions"], known_labels, self.max_delay_days)
+            write_batch(pairs.unionByName(pair(known_predictions, new["labels"], self.max_delay_days)), f"{self.dest}/pairs", batch_id)
+            for kind in {kind for kind, _ in days}:
+                records = batch.where(F.col("kind") == kind).drop("kind")
+                records.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("batch", F.lit(batch_id)).write.mode(
+                    "overwrite"
+                ).option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{self.dest}/{kind}")
+        finally:
+            batch.unpersist()
+
+    def pairs(self) -> DataFrame:
+        """All pairs found so far."""
+        return self.spark.read.parquet(f"{self.dest}/pairs").drop("batch_id")
+
+
+def start_pairing(predictions: DataFrame, truth: DataFrame, dest: str, checkpoint: str, max_delay_days: float = 3) -> PairingStore:
+    """Pair a stream of predictions (id, model, ts, prediction) with one of labels (id, ts, label) below ``dest``."""
+    records = predictions.select(F.lit("predictions").alias("kind"), "id", "model", "ts", F.col("prediction").alias("value")).unionByName(
+        truth.select(F.lit("labels").alias("kind"), "id", F.lit(None).cast("string").alias("model"), "ts", F.col("label").alias("value"))
     )
-    return run_until_caught_up(writer)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        PairingStore(batch.sparkSession, dest, max_delay_days).add(batch, batch_id)
+
+    run_until_caught_up(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process))
+    return PairingStore(predictions.sparkSession, dest, max_delay_days)

@@ -39,7 +39,7 @@ def test_labels_pair_in_any_order_of_arrival(spark, tmp_path):
         for name in "pg"
     ]
     labels.start_pairing(*one_by_one, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
-    assert spark.read.parquet(str(tmp_path / "out")).select("id").distinct().count() == 40
+    assert labels.PairingStore(spark, str(tmp_path / "out")).pairs().select("id").distinct().count() == 40
 
 
 def test_unreadable_data_is_not_taken_for_missing_data(spark, tmp_path):

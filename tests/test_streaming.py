@@ -154,7 +154,7 @@ def test_label_pairs_respect_the_delay(spark, small_dir, tmp_path):
         dest,
         str(tmp_path / "ck"),
     )
-    pairs = spark.read.parquet(dest)
+    pairs = labels.PairingStore(spark, dest).pairs()
     assert pairs.where("label_ts < prediction_ts OR label_ts > prediction_ts + INTERVAL 3 DAYS").count() == 0
     p, g = preds.alias("p"), truth.alias("g")
     expected = p.join(g, (F.col("p.id") == F.col("g.id")) & (F.col("g.ts") >= F.col("p.ts"))
@@ -203,7 +203,7 @@ def test_label_pairs_across_batches_and_restart(spark, small_dir, tmp_path):
     _stage(spark, pred_parts, str(pin), 3)
     _stage(spark, truth_parts, str(tin), 3)
     run()  # a restart after more files arrived
-    pairs = spark.read.parquet(dest)
+    pairs = labels.PairingStore(spark, dest).pairs()
     p, g = preds.alias("p"), truth.alias("g")
     expected = p.join(g, (F.col("p.id") == F.col("g.id")) & (F.col("g.ts") >= F.col("p.ts"))
                       & (F.col("g.ts") <= F.col("p.ts") + F.expr("INTERVAL 3 DAYS"))).select(
@@ -226,3 +226,23 @@ def test_kafka_shaped_rows_become_broker_records(spark):
     rows = broker_records(raw).collect()
     assert [(r["offset"], r["key"], r["value"]) for r in rows] == [(7, None, '{"op":"c"}'), (8, "k", None)]
     assert capture.decode_records(broker_records(raw), capture.PAYMENT_ROW).where("reason IS NULL").count() == 1
+
+
+def test_old_days_are_not_read_and_replays_add_nothing(spark, tmp_path):
+    import datetime as dt
+
+    store = labels.PairingStore(spark, str(tmp_path / "pairs"))
+    schema = "kind string, id long, model string, ts timestamp, value int"
+    day = [dt.datetime(2024, 3, d, 12) for d in range(1, 20)]
+    batches = [
+        [("labels", 1, None, day[3], 1), ("labels", 2, None, day[1], 0)],  # labels come first
+        [("predictions", 1, "m", day[0], 1), ("predictions", 2, "m", day[2], 0), ("predictions", 1, "n", day[1], 0)],
+        [("predictions", 9, "m", day[15], 1), ("labels", 9, None, day[16], 1), ("labels", 9, None, day[16], 1)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):  # each batch is replayed once
+            store.add(spark.createDataFrame(rows, schema), batch_id)
+    found = sorted((row["id"], row["model"], row["label"]) for row in store.pairs().collect())
+    assert found == [(1, "m", 1), (1, "n", 1), (9, "m", 1), (9, "m", 1)]
+    read = store.earlier("labels", {19_798, 19_799}, 3).inputFiles()  # 2024-03-16 and 17
+    assert read and all("day=19799" in path for path in read)
