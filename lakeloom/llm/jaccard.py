@@ -2,6 +2,8 @@
 
 Texts with equal sets form one class.  The sets' first shingles in hash order go
 into an index of lists; two sets of high similarity always share one of them.
+Large sets are indexed by runs of shingles that follow each other in hash order instead, a
+fixed number for each set: a passage that many texts share seldom makes up a whole run.
 Lists are ordered by set size, and a set looks only at the block of sizes that
 can match it, at places in hash order that leave enough shingles to share, and
 at sets whose parity sketch does not rule it out.  A set similar to one already
@@ -29,7 +31,9 @@ from lakeloom.llm.shingles import mix, shingle_sets
 from lakeloom.session import ensure_checkpoint_dir, work_dir
 
 LONG_LIST = 50  # sets in a list from which on it is left out where possible
-BLOCK = 2048  # sets in a block of a list
+BLOCK = 65_536  # sets in a block of a list
+LARGE = 512  # shingles of the larger set from which on two sets meet over runs
+RUNS = 96  # runs of a set in the index; similar sets share none of them with a probability below 1e-20
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes that are sent to every executor; beyond that they are shuffled
 _SKETCH = 1024  # bits
 _FINE_SKETCH = 16_384  # bits, for sets that fill the short sketch
@@ -49,38 +53,65 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.uint64).view(np.int64))
 
 
-def set_table(texts: DataFrame, width: int, prefix_share: float, spare_share: float) -> DataFrame:
-    """For rows (id, text, text_hash): size, key and sketch of the set and its first shingles in hash order."""
+def _runs(values: np.ndarray, threshold: float) -> np.ndarray:
+    """Hashes of the set's runs in the index: the least ones, so that similar sets choose the same.
+
+    A run is as long as leaves half of them whole in a set that is just similar.
+    """
+    length = max(2, int(np.log(0.5) / np.log(threshold))) if threshold < 1 else 2
+    hashes = np.zeros(max(0, len(values) - length + 1), dtype=np.uint64)
+    for i in range(length):
+        hashes = mix(hashes + values[i : i + len(hashes)])
+    return np.sort(hashes)[:RUNS].view(np.int64)
+
+
+def set_table(texts: DataFrame, width: int, threshold: float) -> DataFrame:
+    """For rows (id, text, text_hash): size, key and sketch of the set, and its first shingles or runs for the index.
+
+    Similar sets lack at most ``1 - threshold`` of each other's shingles; half as many more
+    are indexed, so that long lists can be left out.
+    """
+    prefix_share = 1 - threshold
+    spare_share = prefix_share / 2
+
+    def first(s: np.ndarray) -> np.ndarray:
+        return s[: int(prefix_share * len(s) + 1e-9) + 2 + int(spare_share * len(s)) if len(s) < LARGE else 0].view(np.int64)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 sets = list(shingle_sets(part.column(1), width))
-                first = [s[: int(prefix_share * len(s) + 1e-9) + 2 + int(spare_share * len(s))].view(np.int64) for s in sets]
+                runs = [_runs(s, threshold) if len(s) >= threshold * LARGE else None for s in sets]
                 columns = [
                     part.column(0),
                     part.column(2),
                     pa.array([len(s) for s in sets], pa.int32()),
                     _signed(np.array([mix(s).sum() for s in sets], dtype=np.uint64)),
-                    pa.array(first, pa.list_(pa.int64())),
+                    pa.array([first(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array(runs, pa.list_(pa.int64())),
                     pa.array([_sketch(s).tobytes() for s in sets], pa.binary()),
                     pa.array([_sketch(s, _FINE_SKETCH) if len(s) >= _FINE_FROM else None for s in sets], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "n", "key", "first", "sketch", "fine"])
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "n", "key", "first", "runs", "sketch", "fine"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"id {kind}, text_hash long, n int, key long, first array<long>, sketch binary, fine array<long>")
+    columns = "text_hash long, n int, key long, first array<long>, runs array<long>, sketch binary, fine array<long>"
+    return texts.mapInArrow(describe, f"id {kind}, {columns}")
 
 
 def _index_lists(sets: DataFrame, prefix_share: float, folder: str) -> DataFrame:
     """Rows (token, sets, key, n, place, sketch) of all lists that hold two sets or more."""
     spark = sets.sparkSession
-    entries = sets.select("key", F.posexplode("first").alias("place", "token"))
+    entries = sets.select("key", F.posexplode("first").alias("place", "token"), F.lit(False).alias("run"))
+    # A run has no place: 0 for all of them rules out no pair.
+    runs = sets.select("key", F.lit(0).alias("place"), F.explode("runs").alias("token"), F.lit(True).alias("run"))
+    entries = entries.unionByName(runs)
     counts = entries.groupBy("token").agg(F.count("*").alias("sets")).filter("sets > 1")
     entries.join(counts, "token").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
-    short, long = entries.filter(F.col("sets") <= LONG_LIST), entries.filter(F.col("sets") > LONG_LIST)
+    short = entries.filter((F.col("sets") <= LONG_LIST) | F.col("run"))
+    long = entries.filter((F.col("sets") > LONG_LIST) & ~F.col("run"))
     # Similar sets share all but `prefix_share` of their first shingles.  Unless the long lists
     # take up what is spare in one of the two sets, they also meet in a short list.
     size = F.size("first") - F.floor(F.col("n") * prefix_share + 1e-9) - 1
@@ -252,7 +283,7 @@ def link_similar(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     # A similar set lacks at most this share of a set's shingles.
     prefix_share = 1 - threshold
-    set_table(texts, width, prefix_share, prefix_share / 2).write.parquet(f"{folder}/sets")
+    set_table(texts, width, threshold).write.parquet(f"{folder}/sets")
     described = spark.read.parquet(f"{folder}/sets")
     # Smaller sets are similar to equal ones only.
     fewest = threshold / (1 - threshold) - 1e-6 if threshold < 1 else float("inf")
