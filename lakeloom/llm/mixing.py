@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BINS = 1024  # steps in which a source's running token count is kept
+BROADCAST_ROWS = 1_000_000  # small rows that are sent to every executor; beyond that they are shuffled
 
 
 @dataclass
@@ -91,6 +92,7 @@ def mix_sources(
     docs: DataFrame,
     source_col: str = "source",
     text_col: str = "text",
+    id_col: str = "doc_id",
     max_repeats: float | None = 2.0,
     entropy: float | None = None,
     budget: float | None = None,
@@ -103,8 +105,8 @@ def mix_sources(
     order within the block.  Writing the rows block by block gives every block
     the target weights; the running token count of a source is kept in 1024
     steps, so a share is met to about a thousandth of the source, or one document.
-    Tokens are counted as bytes of text.  Rows with equal text and source share
-    their places.  A column of the input named ``mix`` is replaced.
+    Tokens are counted as bytes of text.  Documents with the same
+    text have places of their own; rows that are equal in id and text share theirs.  A column of the input named ``mix`` is replaced.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0))
     mixture = plan_mixture(source_tokens(docs, source_col, size), max_repeats, entropy, budget)
@@ -112,8 +114,10 @@ def mix_sources(
     plan = [
         (name, float(p), max(1, int(np.ceil(p)))) for name, p in zip(mixture.sources, mixture.passes.tolist(), strict=True)
     ]
-    plan = F.broadcast(spark.createDataFrame(plan, "_source string, _passes double, _rounds int"))
-    key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")), F.lit(seed))
+    few = sum(rounds for _, _, rounds in plan) * BINS <= BROADCAST_ROWS
+    small = F.broadcast if few else (lambda table: table)
+    plan = small(spark.createDataFrame(plan, "_source string, _passes double, _rounds int"))
+    key = F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")), F.lit(seed))
     packed = docs.select(
         F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"),
         F.col(source_col).cast("string").alias("source"),
@@ -139,7 +143,7 @@ def mix_sources(
         (before / F.greatest(F.sum("n").over(group), F.lit(1))).alias("before"),
     )
     same = F.col("source").eqNullSafe(F.col("_step_source")) & (F.col("pass") == F.col("_step_pass"))
-    placed = laid_out(packed).join(F.broadcast(steps), same & (F.col("bin") == F.col("_step_bin")))
+    placed = laid_out(packed).join(small(steps), same & (F.col("bin") == F.col("_step_bin")))
     share = (F.col("pass") + F.col("before")) / F.col("_passes")
     used = placed.filter((F.col("pass") == 0) & (F.col("_passes") >= 1) | (share < 1))
     block = F.least(F.floor(share * blocks), F.lit(blocks - 1)).cast("int").alias("block")
