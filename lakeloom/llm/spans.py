@@ -14,6 +14,37 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,value:string>"
 KIND_SPAN = "struct<start:int,rank:int,end:int,kind:string,value:string>"
+_BLOCK = 256
+
+
+def running(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The states that a fold over an array passes through, one after each item.
+
+    States are gathered in blocks of ``_BLOCK``: appending to one array would copy
+    all earlier states at each item.
+    """
+    none = F.filter(F.array(start), lambda _: F.lit(False))
+
+    def add(seen: Column, item: Column) -> Column:
+        state = step(seen["last"], item)
+        return F.struct(state.alias("last"), F.concat(seen["states"], F.array(state)).alias("states"))
+
+    def add_block(seen: Column, block: Column) -> Column:
+        return F.aggregate(
+            block,
+            F.struct(seen["last"].alias("last"), none.alias("states")),
+            add,
+            lambda own: F.struct(own["last"].alias("last"), F.concat(seen["blocks"], F.array(own["states"])).alias("blocks")),
+        )
+
+    def fold(bound: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(bound), F.lit(1)), F.lit(_BLOCK))
+        begin = F.struct(start.alias("last"), F.filter(F.array(none), lambda _: F.lit(False)).alias("blocks"))
+        blocks = F.transform(firsts, lambda first: F.slice(bound, first, _BLOCK))
+        return F.aggregate(blocks, begin, add_block, lambda seen: F.flatten(seen["blocks"]))
+
+    # Binding the items to a lambda's variable keeps them from being worked out again for each block.
+    return F.transform(F.array(items), fold)[0]
 
 
 def match_spans(text: Column, pattern: str | Column, needs: str | None = None) -> Column:
@@ -26,16 +57,15 @@ def match_spans(text: Column, pattern: str | Column, needs: str | None = None) -
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def add(seen: Column, piece: Column) -> Column:
-        start = seen["at"] + F.length(piece["gap"])
+    def move(seen: Column, piece: Column) -> Column:
+        start = seen["end"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        return F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value"))
 
     # The last piece follows the last match and has no value of its own.
-    found = F.aggregate(pieces, begin, add, lambda seen: F.filter(seen["spans"], lambda x: x["value"].isNotNull()))
+    begin = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(None).cast("string").alias("value")).cast(SPAN)
+    found = F.filter(running(pieces, begin, move), lambda x: x["value"].isNotNull())
     wanted = pattern if needs is None else needs
     return F.when(F.rlike(text, F.lit(wanted)), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
