@@ -10,7 +10,7 @@ from lakeloom.llm import credentials as c
 WORDS = [
     "AKIA" + "Q7" * 9, "user=bob", "account: amy.lee", "Ab3" * 8, "https://api.example.com/v1", "0af3" * 7, "password = hunter22",
     "plain", "text " * 30, "\n", "\n\n", "\n[prod]\n", "\n \t\n", "xY9" * 9 + "-user=joe", "s3://Ab3Ab3Ab3Ab3Ab3Ab3Ab3/k", "token=abc", "é",
-]
+]
 
 
 def all_pairs(text, strong, weak):
