@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.functions.timeutil import utc_date
 from lakeloom.operators.cdc import log_order, row_id
 
 MILLIS_PER_DAY = 86_400_000
@@ -177,3 +178,70 @@ def reconcile(extracts: DataFrame, log: DataFrame, fields: Sequence[str], ts: st
     )
     compared = listed.join(replayed, ["at", "id"], "full").withColumn("kind", kind)
     return compared.where("kind IS NOT NULL").select(F.timestamp_millis("at").alias(ts), "id", "kind")
+
+
+def daily_live_totals(payment_log: DataFrame) -> DataFrame:
+    """Live payments, their amount and their users at the end of every UTC day with a commit.
+
+    A day's book holds what the log says when read up to that day's midnight; later records
+    never alter it.  Records without a commit time are ignored, redelivered copies change nothing.
+
+    Only the last record of a payment on each day can be in force when a day ends.  It stays so
+    until the first day that brings a record with a later place in the log.  Payments entering and
+    leaving the book are summed per user and day and then added up over the days, so no
+    day is replayed and no user's payments are collected.
+    """
+    day = utc_date(F.timestamp_millis("value.source.ts_ms"))
+    log = payment_log.where(F.col("value.source.ts_ms").isNotNull()).withColumn("day", day)
+    record = F.struct("value.op", "value.after.user_id", "value.after.amount")
+    last = log.where(row_id().isNotNull()).groupBy(row_id().alias("id"), "day")
+    last = last.agg(F.max(log_order()).alias("place"), F.max_by(record, log_order()).alias("last"))
+    later = Window.partitionBy("id").orderBy(F.col("place").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    in_force = last.withColumn("until", F.min("day").over(later)).where("until IS NULL OR until > day")
+    in_force = in_force.where(~F.col("last.op").eqNullSafe("d"))
+
+    amount = F.coalesce(F.col("last.amount").cast("bigint"), F.lit(0).cast("bigint"))
+    enters = F.struct("day", F.lit(1).alias("payments"), amount.alias("amount"))
+    leaves = F.struct(F.col("until").alias("day"), F.lit(-1).alias("payments"), (-amount).alias("amount"))
+    moves = in_force.select(F.col("last.user_id").alias("user_id"), F.inline(F.array(enters, leaves))).where("day IS NOT NULL")
+    moves = moves.groupBy("user_id", "day").agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount"))
+
+    held = F.sum("payments").over(Window.partitionBy("user_id").orderBy("day"))
+    paying = (held > 0).cast("int") - (held - F.col("payments") > 0).cast("int")
+    moves = moves.withColumn("users", F.when(F.col("user_id").isNotNull(), paying).otherwise(0))
+    names = {"payments": "live_payments", "amount": "live_amount", "users": "paying_users"}
+    changes = moves.groupBy("day").agg(*[F.sum(c).alias(c) for c in names])
+    so_far = Window.orderBy("day")  # one row per day
+    totals = [F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("bigint").alias(name) for c, name in names.items()]
+    return log.select("day").distinct().join(changes, "day", "left").select("day", *totals)
+
+
+def deleted_ids(log: DataFrame) -> DataFrame:
+    """Ids whose last record in the log is a delete: one column, ``id``."""
+    last = log.where(row_id().isNotNull()).groupBy(row_id().alias("id")).agg(F.max_by(F.struct("value.op"), log_order()).alias("last"))
+    return last.where("last.op = 'd'").select("id")
+
+
+def erase(rows: DataFrame, ids: DataFrame, fields: Sequence[str], images: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``fields`` set to NULL wherever they belong to one of ``ids``; all else stays as it is.
+
+    The fields are columns of the table, or, with ``images``, of each of these structs, which are
+    looked up by their own ``id``.  Columns, their order, repeated rows and row counts are kept.
+    """
+    known = ids.select("id").distinct()
+    out = rows
+    for number, image in enumerate(images or [None]):
+        key = F.col(f"{image}.id" if image else "id")
+        mark = f"_erased_{number}"
+        found = known.select(F.col("id").alias(f"_id_{number}"), F.lit(True).alias(mark))
+        out = out.join(found, key == F.col(f"_id_{number}"), "left")
+        is_erased = F.coalesce(F.col(mark), F.lit(False))
+        if image is None:
+            out = out.withColumns({f: F.when(~is_erased, F.col(f)) for f in fields})
+            continue
+        outer, inner = image.split(".")
+        cleared = F.col(image)
+        for f in fields:
+            cleared = cleared.withField(f, F.when(~is_erased, F.col(image)[f]))
+        out = out.withColumn(outer, F.col(outer).withField(inner, cleared))
+    return out.select(*rows.columns)

@@ -572,3 +572,43 @@ SELECT table_name, check_name, CAST(count(*) AS BIGINT) AS failing_runs, max(run
 FROM r GROUP BY 1, 2
 """
 
+
+def incident_report(results: DataFrame) -> DataFrame:
+    """Unbroken series of failing runs of each check, with the run that ended them.
+
+    A run is all rows of a check with one ``run_ts``; it is bad when any of them failed or
+    errored.  ``resolved_at`` is NULL while no good run has followed.
+    """
+    check = ["table_name", "check_name"]
+    runs = results.groupBy(*check, "run_ts").agg(
+        F.max(F.coalesce(F.col("status").isin("fail", "error"), F.lit(False))).alias("bad"), F.max("failures").alias("failures")
+    )
+    in_order = Window.partitionBy(*check).orderBy("run_ts")
+    good_at = F.when(~F.col("bad"), F.col("run_ts"))
+    # Bad runs of one series have the same last good run before them.
+    placed = runs.withColumn("last_good", F.max(good_at).over(in_order)).withColumn(
+        "next_good", F.min(good_at).over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    )
+    return placed.where("bad").groupBy(*check, "last_good").agg(
+        F.min("run_ts").alias("started_at"),
+        F.min("next_good").alias("resolved_at"),
+        F.count("*").alias("bad_runs"),
+        F.max("failures").alias("most_failures"),
+    ).drop("last_good")
+
+
+def quality_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each check broke, how long it stayed broken and when it recovered, over the whole history."""
+    return incident_report(read_table(spark, tables_dir, "check_history"))
+
+
+QUALITY_INCIDENTS_SQL = """
+WITH r AS (SELECT table_name, check_name, run_ts, bool_or(status IN ('fail', 'error')) AS bad, max(failures) AS failures
+           FROM check_history GROUP BY ALL),
+n AS (SELECT *, count(*) FILTER (NOT bad) OVER (PARTITION BY table_name, check_name ORDER BY run_ts) AS series FROM r),
+g AS (SELECT table_name, check_name, series, run_ts FROM n WHERE NOT bad)
+SELECT n.table_name, n.check_name, min(n.run_ts) AS started_at, any_value(g.run_ts) AS resolved_at, count(*) AS bad_runs,
+       max(failures) AS most_failures
+FROM n LEFT JOIN g ON g.table_name = n.table_name AND g.check_name = n.check_name AND g.series = n.series + 1
+WHERE bad GROUP BY n.table_name, n.check_name, n.series
+"""

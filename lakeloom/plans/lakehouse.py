@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators import cdc, history
 from lakeloom.session import work_dir
 from lakeloom.sources.export import export_relations
-from lakeloom.sources.tables import read_table, scan_parquet_glob
+from lakeloom.sources.tables import read_table, scan_parquet_glob, table_path
 from lakeloom.functions.timeutil import utc_timestamp
 
 USER_FIELDS = ("id", "name", "email", "address")
@@ -470,3 +470,58 @@ SELECT extract_ts, id, CASE WHEN l.id IS NULL THEN 'missing_in_log' WHEN n.id IS
 FROM n FULL JOIN l USING (extract_ts, id) LEFT JOIN e USING (extract_ts, id, name, email, address)
 WHERE l.id IS NULL OR n.n IS DISTINCT FROM 1 OR e.extract_ts IS NULL
 """
+
+
+def daily_live_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payment book at the end of each day: live payments, their amount and their users."""
+    return history.daily_live_totals(payment_log(spark, tables_dir))
+
+
+DAILY_LIVE_TOTALS_SQL = """
+WITH l AS (SELECT *, CAST(make_timestamp(value.source.ts_ms * 1000) AS DATE) AS day FROM payment_cdc
+           WHERE value.source.ts_ms IS NOT NULL),
+d AS (SELECT DISTINCT day FROM l),
+r AS (SELECT d.day, value.op AS op, value.after AS a,
+             row_number() OVER (PARTITION BY d.day, coalesce(value.after.id, value.before.id)
+                                ORDER BY value.source.lsn DESC NULLS LAST, "offset" DESC) AS rn
+      FROM d JOIN l ON l.day <= d.day WHERE coalesce(value.after.id, value.before.id) IS NOT NULL),
+b AS (SELECT * FROM r WHERE rn = 1 AND op IS DISTINCT FROM 'd')
+SELECT d.day, count(b.day) AS live_payments, CAST(coalesce(sum(a.amount), 0) AS BIGINT) AS live_amount,
+       count(DISTINCT a.user_id) AS paying_users
+FROM d LEFT JOIN b ON b.day = d.day GROUP BY d.day
+"""
+
+
+PERSONAL_FIELDS = ("name", "email", "address")
+
+
+def erase_deleted_users(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
+    """Write the user log and the full extracts anew without personal data of deleted users.
+
+    Both tables are written whole below ``dest`` under their own names.  Returns every
+    user image and extract row that they hold afterwards.
+    """
+    dest = dest or work_dir(spark, "erase_deleted_users")
+    log, extracts = user_log(spark, tables_dir), read_table(spark, tables_dir, "user_extracts")
+    ids = history.deleted_ids(log)
+    history.erase(log, ids, PERSONAL_FIELDS, ["value.before", "value.after"]).write.parquet(table_path(dest, "user_cdc"))
+    history.erase(extracts, ids, PERSONAL_FIELDS).write.parquet(table_path(dest, "user_extracts"))
+    images = [F.struct(F.lit(side).alias("image"), F.col(f"value.{side}").alias("user")) for side in ("before", "after")]
+    in_log = user_log(spark, dest).select(F.lit("user_cdc").alias("table_name"), F.inline(F.array(*images))).where("user IS NOT NULL")
+    in_extracts = read_table(spark, dest, "user_extracts").select(F.lit("user_extracts").alias("table_name"), F.lit("row").alias("image"), *USER_FIELDS)
+    return in_log.select("table_name", "image", *[F.col(f"user.{f}") for f in USER_FIELDS]).unionByName(in_extracts)
+
+
+ERASE_DELETED_USERS_SQL = """
+WITH l AS (SELECT coalesce(value.after.id, value.before.id) AS id, value.op AS op,
+                  row_number() OVER (PARTITION BY coalesce(value.after.id, value.before.id)
+                                     ORDER BY value.source.lsn DESC NULLS LAST, "offset" DESC) AS rn FROM user_cdc),
+g AS (SELECT id FROM l WHERE rn = 1 AND op = 'd' AND id IS NOT NULL),
+i AS (SELECT 'user_cdc' AS table_name, 'before' AS image, value.before.id AS id, value.before.name AS name,
+             value.before.email AS email, value.before.address AS address FROM user_cdc WHERE value.before IS NOT NULL
+      UNION ALL SELECT 'user_cdc', 'after', value.after.id, value.after.name, value.after.email, value.after.address
+      FROM user_cdc WHERE value.after IS NOT NULL
+      UNION ALL SELECT 'user_extracts', 'row', id, name, email, address FROM user_extracts)
+SELECT table_name, image, i.id, CASE WHEN g.id IS NULL THEN name END AS name, CASE WHEN g.id IS NULL THEN email END AS email,
+       CASE WHEN g.id IS NULL THEN address END AS address FROM i LEFT JOIN g ON g.id = i.id
+"""
