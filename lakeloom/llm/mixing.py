@@ -98,15 +98,17 @@ def mix_sources(
     budget: float | None = None,
     blocks: int = 64,
     seed: int = 0,
+    result_col: str = "mix",
 ) -> DataFrame:
-    """The rows of ``docs`` as the mixture uses them, each with struct column ``mix``.
+    """The rows of ``docs`` as the mixture uses them, each with struct column ``mix`` (or named otherwise by ``result_col``).
 
     ``mix`` holds the ``block``, the ``pass`` (from 0) and ``place``, a random
     order within the block.  Writing the rows block by block gives every block
     the target weights; the running token count of a source is kept in 1024
     steps, so a share is met to about a thousandth of the source, or one document.
     Tokens are counted as bytes of text.  Documents with the same
-    text have places of their own; rows that are equal in id and text share theirs.  A column of the input named ``mix`` is replaced.
+    text have places of their own; rows that are equal in id and text share theirs.
+    A column of the input with the result's name is replaced.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0))
     mixture = plan_mixture(source_tokens(docs, source_col, size), max_repeats, entropy, budget)
@@ -119,7 +121,7 @@ def mix_sources(
     plan = small(spark.createDataFrame(plan, "_source string, _passes double, _rounds int"))
     key = F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")), F.lit(seed))
     packed = docs.select(
-        F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"),
+        F.struct(*[c for c in docs.columns if c != result_col]).alias("row"),
         F.col(source_col).cast("string").alias("source"),
         key.alias("key"),
         size.alias("size"),
@@ -147,4 +149,4 @@ def mix_sources(
     share = (F.col("pass") + F.col("before")) / F.col("_passes")
     used = placed.filter((F.col("pass") == 0) & (F.col("_passes") >= 1) | (share < 1))
     block = F.least(F.floor(share * blocks), F.lit(blocks - 1)).cast("int").alias("block")
-    return used.select("row.*", F.struct(block, "pass", "place").alias("mix"))
+    return used.select("row.*", F.struct(block, "pass", "place").alias(result_col))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.columns import free_name
 from lakeloom.llm.spans import in_order, match_spans, of_kind, replace_spans
 from lakeloom.session import work_dir
 
@@ -114,14 +115,19 @@ def disclosing_terms(near: DataFrame, texts: DataFrame, threshold: float, suppor
 
 
 def find_personal_data(
-    docs: DataFrame, text_col: str = "text", threshold: float = 0.7, support: int = 3, reach: int = REACH
+    docs: DataFrame,
+    text_col: str = "text",
+    threshold: float = 0.7,
+    support: int = 3,
+    reach: int = REACH,
+    result_col: str = "found",
 ) -> DataFrame:
-    """The rows of ``docs`` with a struct column ``found``: ``protected`` spans, and all ``spans`` with disclosing terms.
+    """The rows of ``docs`` with a struct column ``found`` (or named otherwise by ``result_col``): ``protected`` spans, and all ``spans`` with disclosing terms.
 
     Spans are structs of start, rank, end, kind and value; terms have the kind
     ``term`` and are marked in the whole text, except inside protected values.  NULL and empty texts have none, and equal texts have equal spans.
-    Only built-in functions run.  A column of the input named ``found`` is
-    replaced.  Terms near protected values, and those found to disclose them, are
+    Only built-in functions run.  A column of the input with the
+    result's name is replaced.  Terms near protected values, and those found to disclose them, are
     written to the session's shared work folder: they are used several times, and
     their measured size decides how they are joined.
     """
@@ -136,7 +142,7 @@ def find_personal_data(
     holders = holders.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"))
     holders.write.parquet(f"{folder}/holders")
     terms = spark.read.parquet(f"{folder}/holders").select(F.col("key").alias("_key"), "terms")
-    packed = docs.select(F.struct(*[c for c in docs.columns if c != "found"]).alias("row"), text.alias("text"))
+    packed = docs.select(F.struct(*[c for c in docs.columns if c != result_col]).alias("row"), text.alias("text"))
     packed = packed.withColumn("protected", protected_spans(F.col("text")))
     joined = packed.join(terms, F.xxhash64("text") == F.col("_key"), "left")
 
@@ -145,11 +151,12 @@ def find_personal_data(
 
     marked = in_order(F.col("protected"), F.filter(term_spans(F.col("text"), F.col("terms")), outside))
     spans = F.when(F.col("terms").isNull(), F.col("protected")).otherwise(marked)
-    return joined.select("row.*", F.struct("protected", spans.alias("spans")).alias("found"))
+    return joined.select("row.*", F.struct("protected", spans.alias("spans")).alias(result_col))
 
 
 def sanitise(docs: DataFrame, text_col: str = "text", threshold: float = 0.7, support: int = 3, reach: int = REACH) -> DataFrame:
     """The rows of ``docs`` with personal data and disclosing terms in the text replaced by their kind, as in ``<EMAIL>``."""
-    found = find_personal_data(docs, text_col, threshold, support, reach)
-    columns = [replace_spans(F.col(c), F.col("found.spans")).alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    result = free_name(docs, "found")
+    found = find_personal_data(docs, text_col, threshold, support, reach, result)
+    columns = [replace_spans(F.col(c), F.col(f"{result}.spans")).alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return found.select(*columns)
