@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm.bpe import encode_documents
+from lakeloom.llm.columns import free_name
 from lakeloom.llm.jaccard import keep_one_of_each
 from lakeloom.llm.mixing import mix_sources
 from lakeloom.llm.privacy import sanitise
@@ -38,8 +39,10 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, those of small sources up to twice, in blocks that hold every source's share."""
-    mixed = mix_sources(docs, max_repeats=2.0).repartitionByRange("mix.block", "mix.place")
-    return mixed.sortWithinPartitions("mix.block", "mix.place").drop("mix")
+    place = free_name(docs, "mix")
+    order = [f"{place}.block", f"{place}.place"]
+    mixed = mix_sources(docs, max_repeats=2.0, result_col=place).repartitionByRange(*order)
+    return mixed.sortWithinPartitions(*order).drop(place)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
