@@ -79,8 +79,8 @@ def set_table(texts: DataFrame, width: int, threshold: float) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 250):
+                part = batch.slice(start, 250)
                 sets = list(shingle_sets(part.column(1), width))
                 runs = [_runs(s, threshold) if len(s) >= threshold * LARGE else None for s in sets]
                 columns = [

@@ -20,6 +20,7 @@ LOWER[65:91] += 32
 AS_IS = np.arange(256, dtype=np.uint8)
 BY_SPACE = np.ones(256, dtype=np.int8)  # 0 separates words; a change of class ends one, too
 BY_SPACE[[32, 9, 10, 11, 12, 13]] = 0
+_PIECE = 1 << 17  # bytes hashed at a time
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -57,11 +58,21 @@ def word_hashes(
     edge = np.concatenate(([0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, [len(data)]))
     word = kinds[edge[:-1]] > 0 if len(data) else np.zeros(1, dtype=bool)
     start, end = edge[:-1][word], edge[1:][word]
-    _POWERS.reach(len(data) + 1)
-    terms = _BYTE_VALUES[folded[data]]
-    terms *= _POWERS.up[: len(data)]
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-    return start, mix((total[end] - total[start]) * _POWERS.down[start])
+    hashes = np.empty(len(start), dtype=np.uint64)
+    first = 0
+    while first < len(start):
+        # A hash doesn't depend on where its word stands, so a long text is hashed piece by piece.
+        origin = int(start[first])
+        last = max(first + 1, int(np.searchsorted(end, origin + _PIECE, side="right")))
+        piece = data[origin : int(end[last - 1])]
+        _POWERS.reach(len(piece) + 1)
+        total = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.multiply(_BYTE_VALUES[folded[piece]], _POWERS.up[: len(piece)], out=total[1:])
+        np.cumsum(total, out=total)
+        low, high = start[first:last] - origin, end[first:last] - origin
+        hashes[first:last] = mix((total[high] - total[low]) * _POWERS.down[low])
+        first = last
+    return start, hashes
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
