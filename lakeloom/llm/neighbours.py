@@ -160,12 +160,15 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     The score is the cosine in double precision.  A query's own id is no
     candidate; equal scores go to the smaller id; an id stored several times
     counts once, with its nearest vector.  Queries go to the shards in blocks.
+    Every shard gets its own copy of them, which Spark's size estimates leave out
+    of account, so the join is told to merge: a broadcast would gather all copies
+    in the driver.
     """
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     shards = F.sequence(F.lit(0), F.lit(index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0]))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
     grouped = queries.groupBy("size", block).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    tasks = grouped.withColumn("shard", F.explode(shards)).join(index, ["size", "shard"])
+    tasks = grouped.withColumn("shard", F.explode(shards)).hint("merge").join(index, ["size", "shard"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,3 +29,12 @@ def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_neighbours(table, "id = 0").collect()] == [(0, 1, 1, 0.0)]
     assert nearest_neighbours(table.limit(0), "id = 0").count() == 0
+
+
+def test_copies_of_queries_for_the_shards_are_not_broadcast(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, "id % 50 = 0", shard_size=50)
+    assert len(found.collect()) == 12 * 5
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan.split("Initial Plan")[0]
