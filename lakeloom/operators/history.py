@@ -222,19 +222,28 @@ def deleted_ids(log: DataFrame) -> DataFrame:
     return last.where("last.op = 'd'").select("id")
 
 
+def _place(key: Column) -> Column:
+    return F.xxhash64(key.cast("string"))
+
+
 def erase(rows: DataFrame, ids: DataFrame, fields: Sequence[str], images: Sequence[str] = ()) -> DataFrame:
     """``rows`` with ``fields`` set to NULL wherever they belong to one of ``ids``; all else stays as it is.
 
     The fields are columns of the table, or, with ``images``, of each of these structs, which are
     looked up by their own ``id``.  Columns, their order, repeated rows and row counts are kept.
+
+    Most log records lack one of their images.  Joined on the id alone, all of them would meet in
+    one task, so the join also uses a place: the id's hash, or any number for rows without an id.
     """
     known = ids.select("id").distinct()
     out = rows
     for number, image in enumerate(images or [None]):
         key = F.col(f"{image}.id" if image else "id")
         mark = f"_erased_{number}"
-        found = known.select(F.col("id").alias(f"_id_{number}"), F.lit(True).alias(mark))
-        out = out.join(found, key == F.col(f"_id_{number}"), "left")
+        own_id, place, own_place = f"_id_{number}", f"_place_{number}", f"_id_place_{number}"
+        found = known.select(F.col("id").alias(own_id), _place(F.col("id")).alias(own_place), F.lit(True).alias(mark))
+        out = out.withColumn(place, F.when(key.isNull(), F.monotonically_increasing_id()).otherwise(_place(key)))
+        out = out.join(found, (key == F.col(own_id)) & (F.col(place) == F.col(own_place)), "left")
         is_erased = F.coalesce(F.col(mark), F.lit(False))
         if image is None:
             out = out.withColumns({f: F.when(~is_erased, F.col(f)) for f in fields})

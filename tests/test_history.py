@@ -2,10 +2,11 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lakeloom.operators.history import as_of, payments_with_users, reconcile, rows_at, user_versions, validity_intervals
+from lakeloom.operators.history import as_of, erase, payments_with_users, reconcile, rows_at, user_versions, validity_intervals
 from lakeloom.plans import lakehouse
 from tests.builders import payment_log, user_log
 
@@ -144,3 +145,19 @@ def test_reconciliation_finds_planted_gaps_only(spark):
         (5, "changed", "different"),
     }
     assert reconcile(_extract(spark, extracts), user_log(spark, []), FIELDS).count() == 0
+
+
+def test_erasing_spreads_rows_without_an_id(spark):
+    rows = spark.range(4000).selectExpr("IF(id % 100 = 0, CAST(id AS STRING), NULL) AS id", "'Ann' AS name", "id AS place")
+    ids = spark.createDataFrame([("0",), ("100",), (None,)], "id string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        erased = erase(rows, ids, ["name"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(erased) == 4000 and {r["place"] for r in erased if r["name"] is None} == {0, 100}
+    assert max(Counter(r["task"] for r in erased).values()) < 1000
