@@ -8,7 +8,8 @@ Lists are ordered by set size, and a set looks only at the block of sizes that
 can match it, at places in hash order that leave enough shingles to share, and
 at sets whose parity sketch does not rule it out.  A set similar to one already
 tied to a class takes over that class's answers: only pairs between different
-classes are looked at again.  Candidates are then checked on their whole sets.
+classes are looked at again.  Near copies meet in many lists, but count only in
+the first one that they share.  Candidates are then checked on their whole sets.
 
 Shingles of many texts make long lists.  They are left out for texts that keep
 enough other shingles in the index, which any similar text then shares; texts
@@ -35,6 +36,7 @@ BLOCK = 65_536  # sets in a block of a list
 LARGE = 512  # shingles of the larger set from which on two sets meet over runs
 RUNS = 96  # runs of a set in the index; similar sets share none of them with a probability below 1e-20
 BROADCAST_ROWS = 1_000_000  # keys of 8 bytes that are sent to every executor; beyond that they are shuffled
+LEAST = ["least_0", "least_1", "least_2"]  # columns with a set's first lists
 _SKETCH = 1024  # bits
 _FINE_SKETCH = 16_384  # bits, for sets that fill the short sketch
 _FINE_FROM = 1000  # shingles
@@ -101,7 +103,7 @@ def set_table(texts: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 def _index_lists(sets: DataFrame, prefix_share: float, folder: str) -> DataFrame:
-    """Rows (token, sets, key, n, place, sketch) of all lists that hold two sets or more."""
+    """Rows (token, sets, key, n, place, sketch) of all lists that hold two sets or more, with the set's least tokens."""
     spark = sets.sparkSession
     entries = sets.select("key", F.posexplode("first").alias("place", "token"), F.lit(False).alias("run"))
     # A run has no place: 0 for all of them rules out no pair.
@@ -118,7 +120,10 @@ def _index_lists(sets: DataFrame, prefix_share: float, folder: str) -> DataFrame
     spare = sets.select("key", F.floor(size * (1 - prefix_share)).alias("spare"))
     crowded = long.groupBy("key").agg(F.count("*").alias("long")).join(spare, "key").filter("long >= spare").select("key")
     kept = short.unionByName(long.join(crowded, "key", "left_semi"))
-    return kept.join(sets.select("key", "n", "sketch"), "key").select("token", "sets", "key", "n", "place", "sketch")
+    entries = kept.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("token", "sets", "place"))).alias("entries"))
+    least = [F.coalesce(F.get("entries.token", F.lit(i)), F.get("entries.token", F.lit(0))).alias(name) for i, name in enumerate(LEAST)]
+    entries = entries.join(sets.select("key", "n", "sketch"), "key").select("key", "n", "sketch", *least, F.explode("entries").alias("entry"))
+    return entries.select("entry.token", "entry.sets", "key", "n", "entry.place", "sketch", *LEAST)
 
 
 def _in_blocks(lists: DataFrame, threshold: float) -> DataFrame:
@@ -153,21 +158,23 @@ def _root(parent: dict[int, int], x: int) -> int:
     return x
 
 
-def _candidates(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
-    """Pairs of keys that may be similar, from lists whose rows may carry a ``known`` class.
+def _pairs_met(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
+    """Pairs of keys that may be similar, from lists whose rows may carry a ``known`` class; some pairs come repeatedly.
 
-    With ``tie``, a pair is left out if earlier pairs of the task tie its sets together already.
+    With ``tie``, a pair is left out if earlier pairs of the task tie its classes together already.
+    Pairs that are similar by their sketches come first, so that few of those that tie others are refuted.
     """
 
     def pairs_of(rows: pa.Table, bounds: np.ndarray, parent: dict[int, int], seen: set[tuple[int, int]]) -> Iterator[tuple[int, int]]:
         keys, known = rows["key"].to_numpy(), rows["known"].to_numpy()
         n, place = rows["n"].to_numpy().astype(np.int64), rows["place"].to_numpy().astype(np.int64)
-        second = rows["second"].to_numpy()
+        token, second = rows["token"].to_numpy(), rows["second"].to_numpy()
+        least = np.stack([rows[name].to_numpy() for name in LEAST], axis=1)
         sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, _SKETCH // 64)
         for low, high in bounds:
-            own = keys[low:high].tolist()
-            if len({_root(parent, x) for x in own}) == 1:
+            if len({_root(parent, x) for x in known[low:high].tolist()}) == 1:
                 continue
+            unsure: dict[tuple[int, int], tuple[int, int]] = {}
             block = low + np.searchsorted(n[low:high], np.floor(n[low:high] / threshold + 1e-9), side="right")
             # Sets of two blocks are compared across only: each block is a part of its own as well.
             other_block = low + int(np.argmax(second[low:high])) if second[high - 1] else low
@@ -179,20 +186,31 @@ def _candidates(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
                 shared = np.ceil((n[i] + n[j]) * (threshold / (1 + threshold)) - 1e-9)
                 room = np.minimum(place[i], place[j]) + np.minimum(n[i] - place[i], n[j] - place[j])
                 j = j[(room >= shared) & (known[j] != known[i])]
+                for earlier in least[i][least[i] < token[i]]:  # two sets that share an earlier list meet there
+                    j = j[(least[j] != earlier).all(axis=1)]
                 apart = np.bitwise_count(sketches[j] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-                j = j[apart <= n[i] + n[j] - 2 * np.ceil((n[i] + n[j]) * (threshold / (1 + threshold)) - 1e-9)]
-                for other in keys[j].tolist():
-                    mine = int(keys[i])
-                    if tie:
-                        a, b = _root(parent, mine), _root(parent, other)
-                        if a == b:
-                            continue
-                        parent[max(a, b)] = min(a, b)
-                    elif (mine, other) in seen:
+                most = n[i] + n[j] - 2 * np.ceil((n[i] + n[j]) * (threshold / (1 + threshold)) - 1e-9)
+                j, apart, most = (x[apart <= most] for x in (j, apart, most))
+                # Shingles that fall into one bucket hide each other: about so many differ in truth.
+                differing = -_SKETCH / 2 * np.log1p(-np.minimum(2 * apart / _SKETCH, 1 - 1e-9))
+                mine, own = int(keys[i]), int(known[i])
+                for other, its, sure in zip(keys[j].tolist(), known[j].tolist(), (differing <= most).tolist(), strict=True):
+                    if not tie:
+                        if (mine, other) not in seen:
+                            seen.add((mine, other))
+                            yield mine, other
                         continue
-                    else:
-                        seen.add((mine, other))
-                    yield mine, other
+                    a, b = _root(parent, own), _root(parent, its)
+                    if a != b and sure:
+                        parent[max(a, b)] = min(a, b)
+                        yield mine, other
+                    elif a != b:
+                        unsure.setdefault((min(a, b), max(a, b)), (mine, other))
+            for (a, b), pair in unsure.items():
+                a, b = _root(parent, a), _root(parent, b)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+                    yield pair
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
@@ -217,7 +235,12 @@ def _candidates(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
     if "known" not in lists.columns:
         lists = lists.withColumn("known", F.col("key"))
     ordered = _in_blocks(lists, threshold).repartition("token", "part").sortWithinPartitions("token", "part", "second", "n", "key")
-    found = ordered.select("token", "part", "second", "key", "n", "place", "known", "sketch").mapInArrow(search, "a long, b long")
+    return ordered.select("token", "part", "second", "key", "n", "place", "known", "sketch", *LEAST).mapInArrow(search, "a long, b long")
+
+
+def _candidates(lists: DataFrame, threshold: float, tie: bool) -> DataFrame:
+    """Every pair of ``_pairs_met`` once, the smaller key first."""
+    found = _pairs_met(lists, threshold, tie)
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
