@@ -18,17 +18,19 @@ from lakeloom.llm.mixing import mix_sources
 from lakeloom.llm.privacy import sanitise
 from lakeloom.llm.quality import keep_selected, train_importance
 from lakeloom.llm.queries import default_ranks
-from lakeloom.session import work_dir
+from lakeloom.session import limit_batches, work_dir
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents drawn by their importance for text of labelled good quality."""
+    limit_batches(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     return keep_selected(docs, train_importance(docs, labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group whose five-word shingles overlap by 80 percent or more."""
+    limit_batches(spark)
     return keep_one_of_each(docs, width=5, threshold=0.8)
 
 
@@ -47,6 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document."""
+    limit_batches(spark)
     return encode_documents(docs, default_ranks())
 
 

@@ -1,9 +1,11 @@
 """Stages on made-up documents: odd rows, and columns named like those the operators add."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from lakeloom.session import BATCH_BYTES
 
 GOOD = "The committee met on Tuesday to review plans for the new library and heard from several residents about access. "
 
@@ -36,3 +38,20 @@ def test_mixture_keeps_every_document_and_its_columns(spark, docs):
 @pytest.mark.parametrize("stage", [pipeline.drop_near_copies, pipeline.remove_personal_data, pipeline.mix])
 def test_empty_tables(spark, docs, stage):
     assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_python_gets_whole_texts_in_small_batches(spark):
+    docs = spark.range(0, 4000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    before = spark.conf.get(BATCH_BYTES, None)
+    try:
+        spark.conf.unset(BATCH_BYTES)
+        pipeline.drop_near_copies(spark, docs.limit(1), "")
+        sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [x.nbytes]}) for x in batches), "size long")
+        assert sizes.agg(F.max("size")).first()[0] < 4 << 20
+        spark.conf.set(BATCH_BYTES, "8m")
+        pipeline.drop_near_copies(spark, docs.limit(1), "")
+        assert spark.conf.get(BATCH_BYTES) == "8m"
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+        if before is not None:
+            spark.conf.set(BATCH_BYTES, before)
