@@ -13,11 +13,12 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from lakeloom.session import ensure_checkpoint_dir
 GROUP = 32_768  # pieces packed together; fewer waste more, more take longer
 _KNOWN = 1_000_000  # words whose ids a worker remembers, from one task to the next
 _BLOCK = 1 << 21  # characters of whole texts encoded together
+_TOGETHER = 512  # new words encoded as one text
 
 
 class WordEncoder:
@@ -41,35 +43,84 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._mark, self._mark_id = self._rare_word()
         self._forget()
 
     def _forget(self) -> None:
         self._number: dict[str, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
+        self._again = np.zeros(0, bool)  # words met in more than one block
 
-    def _learn(self, words: set[str]) -> None:
-        new = [word for word in words if word not in self._number]
-        if len(self._number) + len(new) > _KNOWN:
-            self._forget()
-            new = list(words)
-        encoded = [one.ids for one in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self._number.update(zip(new, range(len(self._number), len(self._number) + len(new))))
-        self._ids = np.concatenate((self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32)))
-        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in encoded], dtype=np.int64)))
+    def _forget_rare(self) -> None:
+        """Keep only the words met again since the last time."""
+        self._ids, ends = self._ids_of(np.flatnonzero(self._again))
+        self._ends = np.concatenate(([0], ends))
+        self._number = {word: number for number, word in enumerate(compress(self._number, self._again.tolist()))}
+        self._again = np.zeros(len(self._number), bool)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        words = [word for text in split for word in text]
-        self._learn(set(words))
-        number = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+    def _ids_of(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words in a row, and where each word ends."""
         start = self._ends[number]
         length = self._ends[number + 1] - start
         ends = np.cumsum(length)
-        ids = self._ids[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - ends + length, length)]
-        last_words = np.cumsum([len(text) for text in split]) - 1
-        return np.split(ids, ends[last_words][:-1]) if texts else []
+        return self._ids[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(start - ends + length, length)], ends
+
+    def _rare_word(self) -> tuple[str, int]:
+        """The word with the highest id of its own; in vocabularies made by merging, that is a rare one."""
+        for number in range(self._tokenizer.get_vocab_size() - 1, -1, -1):
+            word = (self._tokenizer.id_to_token(number) or "").removesuffix("</w>")
+            if word.isascii() and word.isalpha() and self._encode_apart([word]) == [[number]]:
+                return word, number
+        return "", -1
+
+    def _encode_apart(self, texts: list[str]) -> list[list[int]]:
+        return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has.
+
+        One long text takes less time than many short ones.  The marks between the words
+        show where each ends, unless a word has the mark's id itself.
+        """
+        ids = np.array(self._encode_apart([f" {self._mark} ".join(words)])[0], np.uint32)
+        marks = np.flatnonzero(ids == self._mark_id)
+        if len(marks) == len(words) - 1:
+            return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
+        apart = self._encode_apart(words)
+        return np.fromiter(chain.from_iterable(apart), np.uint32), np.array([len(ids) for ids in apart])
+
+    def _learn(self, words: list[str]) -> int:
+        """Learn the words that are new; returns how many were known before."""
+        for forget in (self._forget_rare, self._forget):
+            new = [word for word in words if word not in self._number]
+            if len(self._number) + len(new) <= _KNOWN:
+                break
+            forget()
+        else:
+            new = words
+        known = len(self._number)
+        if not new:
+            return known
+        ids, lengths = zip(*(self._encode_words(new[i : i + _TOGETHER]) for i in range(0, len(new), _TOGETHER)))
+        self._number.update(zip(new, range(len(self._number), len(self._number) + len(new))))
+        self._again = np.concatenate((self._again, np.zeros(len(new), bool)))
+        self._ids = np.concatenate((self._ids, *ids))
+        self._ends = np.concatenate((self._ends, self._ends[-1] + np.cumsum(np.concatenate(lengths), dtype=np.int64)))
+        return known
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if not texts:
+            return []
+        split = pc.split_pattern(pa.array([text.replace("\n", " ").replace("\t", " ") for text in texts], pa.string()), " ")
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self._learn(distinct)
+        number = np.fromiter(map(self._number.__getitem__, distinct), np.int64, len(distinct))
+        self._again[number[number < known]] = True
+        ids, ends = self._ids_of(number[words.indices.to_numpy()])
+        return np.split(ids, ends[split.offsets.to_numpy()[1:-1] - 1])
 
 
 @lru_cache(maxsize=1)

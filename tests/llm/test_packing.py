@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from lakeloom.llm import packing
 from lakeloom.llm.packing import WordEncoder, cut_documents, pack_pieces, place_pieces, training_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -43,6 +44,16 @@ def test_word_by_word_equals_whole_texts(spark, small_dir):
         assert [[*ids.tolist(), 0] for ids in encoder.encode(part)] == [_whole(text) for text in part]
 
 
+def test_frequent_words_stay_known_when_memory_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "_KNOWN", 6)
+    encoder = WordEncoder(PATH)
+    texts = ["the same one", "the same two", f"{encoder._mark} the\t{encoder._mark}. other words", "", "a b c d e f g h", "the same"]
+    for at, text in enumerate(texts):
+        assert [*encoder.encode([text])[0].tolist(), 0] == _whole(text)
+        if at == 2:
+            assert {"the", "same"} <= encoder._number.keys() and "one" not in encoder._number
+
+
 def test_pieces_hold_whole_documents(docs):
     rows = cut_documents(docs, PATH, capacity=512).filter("doc_id > 0").orderBy("doc_id", "piece").collect()
     for key, text in list(enumerate(TEXTS))[1:]:
